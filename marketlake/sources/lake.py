@@ -45,12 +45,22 @@ class Lake:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} "
                   f"LOCATION {_literal(self.root)}")
 
+    @classmethod
+    def from_session(cls, spark: SparkSession, database: str | None = None) -> "Lake":
+        """The lake configured for the session: ``spark.marketlake.lake.root`` (and
+        ``spark.marketlake.lake.database``), by default a folder in the warehouse."""
+        root = spark.conf.get("spark.marketlake.lake.root", None)
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlake_lake"
+        db = database or spark.conf.get("spark.marketlake.lake.database", None) or "marketlake"
+        return cls(spark, root, db)
+
     # -- naming -------------------------------------------------------------
     def qualified(self, table: str) -> str:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def location(self, table: str) -> str | None:
         if not self.exists(table):

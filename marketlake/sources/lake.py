@@ -80,6 +80,10 @@ class Lake:
         parts = name.split("--", 1)
         return parts[1] if len(parts) == 2 else None
 
+    def has_tag(self, table: str, tag: str) -> bool:
+        """Whether the table's current snapshot was written with ``tag``."""
+        return self.current_tag(table) == _TAG_CHARS.sub("_", tag)
+
     def _snapshot_path(self, table: str, tag: str | None) -> str:
         name = f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         if tag:

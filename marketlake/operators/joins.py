@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     return F.broadcast(df) if n <= max_rows else df
 
 
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several frames, computed together in one Spark job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+             for name, df in frames.items()]
+    return {r["name"]: r["n"] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, on: list[str] | str,
                 how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Equi-join ``df`` to a lookup table; duplicate lookup keys multiply rows."""

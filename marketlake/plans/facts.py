@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.rules import fill_default
-from marketlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from marketlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, row_counts
 from marketlake.sources.folder import SourceFolder
 
 OTHERS = "others"
@@ -35,10 +35,13 @@ def category_names(translations: DataFrame) -> DataFrame:
 
 
 def product_names(products: DataFrame, translations: DataFrame,
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_rows: int = DEFAULT_BROADCAST_ROWS,
+                  translation_rows: int | None = None) -> DataFrame:
     """product_id and its English category name, exactly one row per product."""
+    if translation_rows is None:
+        translation_rows = translations.count()
     names = bounded_broadcast(category_names(translations), max_rows,
-                              row_count=translations.count())
+                              row_count=translation_rows)
     return (products.select("product_id", "product_category_name")
             .join(names, "product_category_name", "left")
             .select("product_id",
@@ -51,9 +54,13 @@ def sales_fact(items: DataFrame, orders: DataFrame, customers: DataFrame,
                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Order lines with a known order, customer, product and seller; repeated lines
     are kept and no join multiplies a line."""
-    names = bounded_broadcast(product_names(products, translations, max_rows), max_rows,
-                              row_count=products.count())
-    seller_states = bounded_broadcast(sellers.select("seller_id", "seller_state"), max_rows)
+    counts = row_counts({"translations": translations, "products": products,
+                         "sellers": sellers})
+    names = bounded_broadcast(
+        product_names(products, translations, max_rows, counts["translations"]), max_rows,
+        row_count=counts["products"])
+    seller_states = bounded_broadcast(sellers.select("seller_id", "seller_state"), max_rows,
+                                      row_count=counts["sellers"])
     lines = (items.select("order_id", "order_item_id", "product_id", "seller_id",
                           "price", "freight_value")
              .join(names, "product_id")

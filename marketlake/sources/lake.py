@@ -115,6 +115,60 @@ class Lake:
         df.select(*columns).write.format(self.format).mode("append").save(self.location(table))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
 
+    def partition_columns(self, table: str) -> list[str]:
+        """The table's partition columns (empty for an unpartitioned table)."""
+        if not self.exists(table):
+            return []
+        return [c.name for c in self.spark.catalog.listColumns(
+            f"{self.database}.{table}") if c.isPartition]
+
+    def partition_locations(self, table: str) -> dict[str, str]:
+        """Partition value (of a single string partition column) to its location."""
+        column = self.partition_columns(table)[0]
+        out = {}
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect():
+            value = row[0].split("=", 1)[1]
+            desc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} "
+                                  f"PARTITION ({_quote(column)} = {_literal(value)})").collect()
+            out[value] = next(r.data_type for r in desc
+                              if r.col_name == "Location" and f"{column}=" in r.data_type)
+        return out
+
+    def replace_partitions(self, table: str, df: DataFrame, touched: list[str],
+                           tag: str | None = None) -> list[str]:
+        """Replace the ``touched`` partitions of a table partitioned by one string
+        column with ``df``, which holds their complete new contents.
+
+        The rows go to a new snapshot directory and each touched partition is then
+        pointed at its new folder (or added, or dropped when it has no rows left);
+        other partitions are neither read nor rewritten. Each partition switches
+        atomically. Returns the partition values written.
+        """
+        column = self.partition_columns(table)[0]
+        path = self._snapshot_path(table, tag)
+        df.write.format(self.format).mode("errorifexists").partitionBy(column).save(path)
+        files = self.spark.read.format(self.format).load(path).inputFiles()
+        written = sorted({f.split(f"/{column}=", 1)[1].split("/", 1)[0] for f in files})
+        existing = set(self.partition_locations(table))
+        name = self.qualified(table)
+        for value in written:
+            spec = f"PARTITION ({_quote(column)} = {_literal(value)})"
+            location = _literal(f"{path}/{column}={value}")
+            if value in existing:
+                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {location}")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION {location}")
+        for value in set(touched) - set(written):
+            if value in existing:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION "
+                               f"({_quote(column)} = {_literal(value)})")
+        self.spark.sql(f"REFRESH TABLE {name}")
+        return written
+
+    def partition_has_tag(self, location: str, tag: str) -> bool:
+        """Whether a partition location was written by a snapshot tagged ``tag``."""
+        return f"--{_TAG_CHARS.sub('_', tag)}/" in location
+
     def _point(self, table: str, path: str, df: DataFrame, partition_by: list[str]) -> None:
         name = self.qualified(table)
         if self.exists(table) and not partition_by:

@@ -250,3 +250,54 @@ def test_stream_append_orders_exactly_once(spark, lake, tmp_path):
                landing / "b.parquet")
     out = streams.stream_append_orders(spark, lake, str(landing), ckpt)
     assert sorted(r.order_id for r in out.collect()) == ["o1", "o2", "o3"]
+
+
+def _seed_partitioned(lake, orders, items, pays, ids):
+    lake_orders = orders.filter(F.col("order_id").isin(ids))
+    lake.overwrite("orders", lake_orders)
+    for name, rows in (("order_items", items), ("order_payments", pays)):
+        children = refresh.with_order_month(children_of(rows, lake_orders, "order_id"),
+                                            lake_orders)
+        lake.overwrite(name, children, partition_by=[refresh.ORDER_MONTH])
+
+
+def test_month_partitioned_merge_touches_only_its_months(spark, tmp_path):
+    from marketlake.sources.lake import Lake
+    orders = orders_df(spark, [("o1", TS(2022, 5, 1)), ("o2", TS(2023, 1, 1, 10)),
+                               ("n1", TS(2023, 2, 1)), ("n2", TS(2023, 3, 1))])
+    items = items_df(spark, [("o1", 1, "1"), ("o2", 1, "2"), ("n1", 1, "3"), ("n1", 2, "4"),
+                             ("n2", 1, "5"), ("n2", None, "6")])
+    pays = payments_df(spark, [("o1", 1, "2"), ("n1", 1, "9")])
+    whole = Lake(spark, str(tmp_path / "whole"), "whole_tables")
+    seed_orders_lake(whole, orders, items, pays, ["o1", "o2"])
+    expected = {k: sorted_rows(v) for k, v in
+                refresh.refresh_orders(whole, orders, items, pays).items()}
+
+    parted = Lake(spark, str(tmp_path / "parted"), "month_parts")
+    _seed_partitioned(parted, orders, items, pays, ["o1", "o2"])
+    old = parted.partition_locations("order_items")
+    got = {k: sorted_rows(v) for k, v in
+           refresh.refresh_orders(parted, orders, items, pays).items()}
+    assert got == expected
+    new = parted.partition_locations("order_items")
+    assert new["2022-05"] == old["2022-05"] and new["2023-01"] == old["2023-01"]
+    assert {"2023-02", "2023-03"} <= set(new)
+
+
+def test_month_partitioned_merge_rerun_after_stop(spark, tmp_path, order_source):
+    from marketlake.sources.lake import Lake
+    orders, items, pays = order_source
+    clean = Lake(spark, str(tmp_path / "clean"), "clean_parts")
+    _seed_partitioned(clean, orders, items, pays, ["o1", "o2"])
+    expected = {k: sorted_rows(v) for k, v in
+                refresh.refresh_orders(clean, orders, items, pays).items()}
+    stopped = Lake(spark, str(tmp_path / "stopped"), "stopped_parts")
+    _seed_partitioned(stopped, orders, items, pays, ["o1", "o2"])
+    original_append = stopped.append
+    stopped.append = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError):
+        refresh.refresh_orders(stopped, orders, items, pays)
+    stopped.append = original_append
+    got = {k: sorted_rows(v) for k, v in
+           refresh.refresh_orders(stopped, orders, items, pays).items()}
+    assert got == expected

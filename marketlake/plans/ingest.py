@@ -8,6 +8,9 @@ so children of rejected parents are rejected too. Accepted rows replace the lake
 table; rejected rows go to a quarantine table with their table and the first rule
 they break. Text compares byte for byte and is never trimmed.
 
+``ingest_workbooks`` does the same for raw spreadsheet workbooks, adding a rule that
+every cell converts to its column's type.
+
 Each table's rules are evaluated in one pass and the flagged rows are
 materialised once, so the accepted and the rejected writes read the same rows.
 Parent keys are read back from the accepted tables just written.
@@ -27,6 +30,7 @@ from marketlake.sources.folder import SourceFolder
 from marketlake.sources.lake import Lake
 
 QUARANTINE = "quarantine"
+CONFORMS = "_conforms"
 LOAD_ORDER = ["customers", "geolocation", "products", "sellers",
               "product_category_name_translation", "orders", "order_items", "order_payments"]
 
@@ -40,8 +44,13 @@ def _first_rule(rules: list[tuple[Column, str]]) -> Column:
 
 def flag_rows(df: DataFrame, spec: model.TableSpec,
               parents: dict[str, DataFrame]) -> DataFrame:
-    """``df`` with ``rule``: the first rule the row breaks, NULL when it passes."""
-    rules = [(F.col(c).isNull(), f"not_null({c})") for c in spec.not_null]
+    """``df`` with ``rule``: the first rule the row breaks, NULL when it passes. A
+    ``_conforms`` column (from reading raw files) adds the rule that every value
+    converted to its declared type."""
+    rules = []
+    if CONFORMS in df.columns:
+        rules.append((~F.coalesce(F.col(CONFORMS), F.lit(False)), "type"))
+    rules += [(F.col(c).isNull(), f"not_null({c})") for c in spec.not_null]
     rules += [(too_wide(F.col(c), w), f"width({c})") for c, w in spec.text_widths]
     flagged = df
     if spec.primary_key:
@@ -66,7 +75,9 @@ def ingest_all_checked(tables: dict[str, DataFrame], lake: Lake) -> DataFrame:
     rejected = []
     for name in LOAD_ORDER:
         spec = model.SOURCE_TABLES[name]
-        flagged = checkpointed(flag_rows(tables[name].select(*spec.column_names), spec, accepted))
+        extra = [CONFORMS] if CONFORMS in tables[name].columns else []
+        flagged = checkpointed(flag_rows(tables[name].select(*spec.column_names, *extra),
+                                         spec, accepted))
         lake.overwrite(name, flagged.filter(F.col("rule").isNull()).select(*spec.column_names))
         accepted[name] = lake.read(name)
         rejected.append(flagged.filter(F.col("rule").isNotNull()).select(
@@ -85,6 +96,18 @@ def ingest_all_checked(tables: dict[str, DataFrame], lake: Lake) -> DataFrame:
                          "rows_loaded", "rows_rejected")
 
 
+def ingest_workbooks(spark: SparkSession, folder: str, lake: Lake,
+                     patterns: dict[str, str] | None = None) -> DataFrame:
+    """Read each table's workbooks (``<table>-*.xlsx`` unless ``patterns`` says
+    otherwise) and load them under the table rules; rows whose cells do not convert
+    to the declared types are rejected with rule 'type'."""
+    from marketlake.sources.workbooks import read_workbooks
+    patterns = patterns or {name: f"{name}-*.xlsx" for name in model.SOURCE_TABLES}
+    tables = {name: read_workbooks(spark, folder, spec, patterns[name])
+              for name, spec in model.SOURCE_TABLES.items()}
+    return ingest_all_checked(tables, lake)
+
+
 def ingest_all_checked_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceFolder(spark, source_dir)
     lake = Lake.from_session(spark, "marketlake_checked")

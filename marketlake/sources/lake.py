@@ -119,20 +119,31 @@ class Lake:
         """The table's partition columns (empty for an unpartitioned table)."""
         if not self.exists(table):
             return []
-        return [c.name for c in self.spark.catalog.listColumns(
-            f"{self.database}.{table}") if c.isPartition]
+        rows = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
+        names = [r.col_name for r in rows]
+        if "# Partition Information" not in names:
+            return []
+        section = names[names.index("# Partition Information") + 1:]
+        return [n for n in section if n and not n.startswith("#")]
 
-    def partition_locations(self, table: str) -> dict[str, str]:
-        """Partition value (of a single string partition column) to its location."""
+    def partition_values(self, table: str) -> set[str]:
+        """Values of a table partitioned by one column."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return {row[0].split("=", 1)[1] for row in rows}
+
+    def partition_location(self, table: str, value: str) -> str | None:
+        """Location of one partition of a table partitioned by one column."""
         column = self.partition_columns(table)[0]
-        out = {}
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect():
-            value = row[0].split("=", 1)[1]
-            desc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} "
-                                  f"PARTITION ({_quote(column)} = {_literal(value)})").collect()
-            out[value] = next(r.data_type for r in desc
-                              if r.col_name == "Location" and f"{column}=" in r.data_type)
-        return out
+        if value not in self.partition_values(table):
+            return None
+        desc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} "
+                              f"PARTITION ({_quote(column)} = {_literal(value)})").collect()
+        return next(r.data_type for r in desc
+                    if r.col_name == "Location" and f"{column}=" in r.data_type)
+
+    def partition_locations(self, table: str) -> dict[str, str]:
+        """Every partition value of the table with its location."""
+        return {v: self.partition_location(table, v) for v in self.partition_values(table)}
 
     def replace_partitions(self, table: str, df: DataFrame, touched: list[str],
                            tag: str | None = None) -> list[str]:
@@ -149,7 +160,7 @@ class Lake:
         df.write.format(self.format).mode("errorifexists").partitionBy(column).save(path)
         files = self.spark.read.format(self.format).load(path).inputFiles()
         written = sorted({f.split(f"/{column}=", 1)[1].split("/", 1)[0] for f in files})
-        existing = set(self.partition_locations(table))
+        existing = self.partition_values(table)
         name = self.qualified(table)
         for value in written:
             spec = f"PARTITION ({_quote(column)} = {_literal(value)})"

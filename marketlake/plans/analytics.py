@@ -243,6 +243,40 @@ def late_delivery_rate(orders: DataFrame) -> DataFrame:
                         F.col("late_orders").cast("double") / F.col("delivered_orders"))
 
 
+def seller_delivery_performance(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Seller scorecard: per seller, its delivered orders, their mean calendar days
+    from purchase to delivery, and how many arrived after the estimate.
+
+    An order counts once per seller however many of the seller's lines it holds:
+    (seller, order) pairs are made distinct first, then joined to the delivered
+    orders on order_id and grouped by seller with partial aggregation.
+    """
+    pairs = fact.select("seller_id", "order_id").distinct()
+    d = delivered_orders(orders).select(
+        "order_id", "days",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+        .alias("late"))
+    g = (pairs.join(d, "order_id")
+         .groupBy("seller_id")
+         .agg(F.count(F.lit(1)).alias("delivered_orders"), F.avg("days").alias("mean_days"),
+              F.count_if(F.coalesce("late", F.lit(False))).alias("late_orders")))
+    return g.withColumn("late_share",
+                        F.col("late_orders").cast("double") / F.col("delivered_orders"))
+
+
+def repeat_buyers_by_state(fact: DataFrame) -> DataFrame:
+    """Retention card: per customer state, the people (customer_unique_id) who bought
+    and how many of them bought in more than one order."""
+    people = (fact.filter(F.col("customer_state").isNotNull()
+                          & F.col("customer_unique_id").isNotNull())
+              .groupBy("customer_state", "customer_unique_id")
+              .agg(F.count_distinct("order_id").alias("orders")))
+    g = people.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("orders") >= 2).alias("repeat_buyers"))
+    return g.withColumn("repeat_share", F.col("repeat_buyers").cast("double") / F.col("buyers"))
+
+
 # -- orders and payments ----------------------------------------------------
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -353,6 +387,15 @@ def approx_distinct_buyers_by_state_job(spark, source_dir: str) -> DataFrame:
     return approx_distinct_buyers_by_state(_fact(spark, source_dir))
 
 
+def seller_delivery_performance_job(spark, source_dir: str) -> DataFrame:
+    src = SourceFolder(spark, source_dir)
+    return seller_delivery_performance(sales_fact_from(src), src.orders())
+
+
+def repeat_buyers_by_state_job(spark, source_dir: str) -> DataFrame:
+    return repeat_buyers_by_state(_fact(spark, source_dir))
+
+
 def order_status_share_job(spark, source_dir: str) -> DataFrame:
     return order_status_share(SourceFolder(spark, source_dir).orders())
 
@@ -492,6 +535,33 @@ FROM per_order WHERE value IS NOT NULL AND customer_state IS NOT NULL
 GROUP BY customer_state ORDER BY customer_state
 """
 
+SELLER_DELIVERY_PERFORMANCE_SQL = SALES_FACT_CTE + """
+, pairs AS (SELECT DISTINCT seller_id, order_id FROM fact),
+d AS (
+  SELECT order_id,
+         date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                   CAST(order_delivered_customer_date AS DATE)) AS days,
+         coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS late
+  FROM mp_orders
+  WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
+    AND order_delivered_customer_date IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders, avg(days) AS mean_days,
+       count(*) FILTER (WHERE late) AS late_orders,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share
+FROM pairs JOIN d ON pairs.order_id = d.order_id
+GROUP BY seller_id ORDER BY seller_id
+"""
+
+REPEAT_BUYERS_BY_STATE_SQL = SALES_FACT_CTE + """
+, people AS (
+  SELECT customer_state, customer_unique_id, count(DISTINCT order_id) AS orders
+  FROM fact WHERE customer_state IS NOT NULL AND customer_unique_id IS NOT NULL
+  GROUP BY 1, 2)
+SELECT customer_state, count(*) AS buyers, count(*) FILTER (WHERE orders >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE orders >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM people GROUP BY customer_state ORDER BY customer_state
+"""
+
 ORDER_STATUS_SHARE_SQL = """
 SELECT order_status, count(*) AS orders,
        count(*) / sum(count(*)) OVER () AS share

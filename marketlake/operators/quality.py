@@ -81,12 +81,12 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
     return counts.join(keys, column, "left_anti")
 
 
-def conform(df: DataFrame, schema_spec: model.TableSpec) -> tuple[DataFrame, Column]:
+def conform(df: DataFrame, schema_spec: model.TableSpec) -> DataFrame:
     """Match columns by name and coerce them to the declared types.
 
-    Columns missing from ``df`` become NULL. Returns the conformed frame (with a
-    boolean ``__coerced_ok`` column) and nothing else: a non-NULL input that the
-    cast turns into NULL marks the row as not conforming.
+    Columns missing from ``df`` become NULL and extra columns are dropped. The result
+    has the declared columns plus ``_conforms``, false when a non-NULL input became
+    NULL in the cast, so such rows can be reported instead of silently loaded.
     """
     present = set(df.columns)
     cols, ok = [], F.lit(True)
@@ -97,5 +97,4 @@ def conform(df: DataFrame, schema_spec: model.TableSpec) -> tuple[DataFrame, Col
             cols.append(cast.alias(c.name))
         else:
             cols.append(F.lit(None).cast(c.type).alias(c.name))
-    out = df.select(*cols, ok.alias("__coerced_ok"))
-    return out, F.col("__coerced_ok")
+    return df.select(*cols, ok.alias("_conforms"))

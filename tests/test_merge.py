@@ -55,3 +55,36 @@ def test_latest_per_key_breaks_ties_on_fields(spark):
         "k string, t int, v string")
     got = rows(latest_per_key(df, ["k"], ["t"]))
     assert got == [("k1", 2, "c"), ("k2", 5, None)]
+
+
+def test_conform_matches_by_name_and_flags_failed_casts(spark):
+    from marketlake import model
+    from marketlake.operators.quality import conform
+    # Made-up rows: a zip that is not a number, an extra column, a missing column.
+    df = spark.createDataFrame([("c1", "u1", "123", "x"), ("c2", "u2", "abc", "y")],
+                               "customer_unique_id string, customer_id string, "
+                               "customer_zip_code_prefix string, extra string")
+    got = {r.customer_unique_id: r for r in conform(df, model.CUSTOMERS).collect()}
+    assert got["c1"].customer_zip_code_prefix == 123 and got["c1"]._conforms
+    assert got["c2"].customer_zip_code_prefix is None and not got["c2"]._conforms
+    assert got["c1"].customer_city is None and got["c1"].customer_id == "u1"
+    assert conform(df, model.CUSTOMERS).columns == model.CUSTOMERS.column_names + ["_conforms"]
+
+
+def test_large_source_path_keeps_null_keys(spark):
+    target = spark.createDataFrame([("a", "1"), (None, "t1"), (None, "t2")], SCHEMA)
+    source = spark.createDataFrame([("a", "2"), (None, "s"), ("b", "3")], SCHEMA)
+    got = rows(upsert(target, source, ["k"], broadcast_rows=0))
+    assert got == rows(spark.createDataFrame(
+        [("a", "2"), (None, "t1"), (None, "t2"), (None, "s"), ("b", "3")], SCHEMA))
+
+
+def test_hot_target_key_is_merged_exactly(spark):
+    # A made-up key holding most target rows, merged on the large-batch path.
+    target = spark.createDataFrame([("hot", str(i)) for i in range(3000)] + [("a", "1")], SCHEMA)
+    source = spark.createDataFrame([("hot", "new"), ("a", "2"), ("b", "3")], SCHEMA)
+    got = upsert(target, source, ["k"], broadcast_rows=0, hot_rows=100)
+    counts = {r.k: r["count"] for r in got.groupBy("k").count().collect()}
+    assert counts == {"hot": 3000, "a": 1, "b": 1}
+    assert {r.v for r in got.filter("k = 'hot'").collect()} == {"new"}
+    assert rows(got.filter("k <> 'hot'")) == [("a", "2"), ("b", "3")]

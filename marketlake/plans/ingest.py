@@ -112,3 +112,32 @@ def ingest_all_checked_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceFolder(spark, source_dir)
     lake = Lake.from_session(spark, "marketlake_checked")
     return ingest_all_checked({n: src.table(n) for n in model.SOURCE_TABLES}, lake)
+
+
+def _ingest_sql() -> str:
+    """Reference SQL (DuckDB): each table's accepted rows built parents first."""
+    ctes, counts = [], []
+    for name in LOAD_ORDER:
+        spec = model.SOURCE_TABLES[name]
+        source = f"mp_{spec.source_file}"
+        conds = [f"{c} IS NOT NULL" for c in spec.not_null]
+        conds += [f"coalesce(length({c}) <= {w}, true)" for c, w in spec.text_widths]
+        if spec.primary_key:
+            key = ", ".join(spec.primary_key)
+            conds.append(f"count(*) OVER (PARTITION BY {key}) = 1")
+        for col, parent, pcol in spec.foreign_keys:
+            conds.append(f"({col} IS NULL OR {col} IN (SELECT {pcol} FROM ok_{parent}))")
+        where = " AND ".join(conds) or "true"
+        if spec.primary_key:
+            ctes.append(f"ok_{name} AS (SELECT * FROM (SELECT *, ({where}) AS keep "
+                        f"FROM {source}) WHERE keep)")
+        else:
+            ctes.append(f"ok_{name} AS (SELECT * FROM {source} WHERE {where})")
+        counts.append(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {source}) AS rows_in, "
+                      f"(SELECT count(*) FROM ok_{name}) AS rows_loaded, "
+                      f"(SELECT count(*) FROM {source}) - (SELECT count(*) FROM ok_{name}) "
+                      f"AS rows_rejected")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(counts)
+
+
+INGEST_ALL_CHECKED_SQL = _ingest_sql()

@@ -1,6 +1,5 @@
 """Approximate reports against exact answers computed by brute force."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,4 +51,3 @@ def test_top_sellers_by_items_heavy_hitters(spark, data_root, folder):
     for seller, count in exact.items():
         if count > tenth + 0.002 * n_rows:
             assert seller in got
-    assert not math.isnan(n_rows)

@@ -13,7 +13,7 @@ def high_water_mark(df: DataFrame, column: str = "order_purchase_timestamp") ->
 
 
 def mark_value(df: DataFrame, column: str = "order_purchase_timestamp"):
-    """The high-water mark as a Python value (one aggregated row reaches the driver),
+    """The high-water mark as a Python value (one aggregated row reaches the Spark driver),
     so the filter that uses it is a literal the source scan can push down."""
     return df.agg(F.max(column)).collect()[0][0]
 

@@ -439,7 +439,7 @@ def zip_centroids_job(spark, source_dir: str) -> DataFrame:
     return zip_centroids(SourceFolder(spark, source_dir).geolocation())
 
 
-# -- reference SQL (DuckDB, tables registered under their file names) -------
+# -- check SQL (DuckDB, tables registered under their file names) -----------
 
 TOP_STATES_SQL = SALES_FACT_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_state) AS INTEGER)

@@ -82,8 +82,8 @@ def sales_fact_job(spark, source_dir: str) -> DataFrame:
     return sales_fact_from(SourceFolder(spark, source_dir))
 
 
-# Reference SQL (DuckDB) for the sales fact over the source tables, registered
-# under their file names; the analytics' reference SQL builds on it.
+# Check SQL (DuckDB) for the sales fact over the source tables, registered
+# under their file names; the analytics' check SQL builds on it.
 SALES_FACT_CTE = """
 WITH names AS (
   SELECT product_category_name AS cat,

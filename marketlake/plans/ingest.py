@@ -115,7 +115,7 @@ def ingest_all_checked_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _ingest_sql() -> str:
-    """Reference SQL (DuckDB): each table's accepted rows built parents first."""
+    """Check SQL (DuckDB): each table's accepted rows built parents first."""
     ctes, counts = [], []
     for name in LOAD_ORDER:
         spec = model.SOURCE_TABLES[name]

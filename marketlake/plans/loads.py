@@ -91,7 +91,7 @@ def write_orders_partitioned(source: SourceFolder, lake: Lake,
     """Write orders laid out by purchase month, so a filter on purchase_month
     reads only the matching folders (NULL months get their own folder)."""
     rows = orders_with_month(source.orders())
-    lake.overwrite(table, rows.repartition("purchase_month"), partition_by=["purchase_month"])
+    lake.overwrite(table, rows, partition_by=["purchase_month"])
     return lake.read(table)
 
 

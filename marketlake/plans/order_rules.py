@@ -142,7 +142,7 @@ def split_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return payment_legs(SourceFolder(spark, source_dir).order_items())
 
 
-# -- reference SQL (DuckDB) -------------------------------------------------
+# -- check SQL (DuckDB) -----------------------------------------------------
 
 ORDER_LEAD_MINUTES_SQL = """
 SELECT order_id,

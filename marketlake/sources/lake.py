@@ -99,6 +99,10 @@ class Lake:
                   partition_by: list[str] | None = None) -> str:
         """Replace the table's rows with ``df``; returns the new snapshot path."""
         path = self._snapshot_path(table, tag)
+        if partition_by:
+            # Adaptive execution merges small partition slices and splits a large
+            # one, so each partition gets a few well-sized files.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format(self.format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -157,7 +161,8 @@ class Lake:
         """
         column = self.partition_columns(table)[0]
         path = self._snapshot_path(table, tag)
-        df.write.format(self.format).mode("errorifexists").partitionBy(column).save(path)
+        (df.hint("rebalance", column).write.format(self.format).mode("errorifexists")
+         .partitionBy(column).save(path))
         files = self.spark.read.format(self.format).load(path).inputFiles()
         written = sorted({f.split(f"/{column}=", 1)[1].split("/", 1)[0] for f in files})
         existing = self.partition_values(table)

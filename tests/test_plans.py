@@ -9,7 +9,7 @@ import pytest
 from marketlake.plans import analytics, loads, refresh
 from marketlake.sources.folder import SourceFolder
 from marketlake.sources.lake import Lake
-from tests.test_reference_sql import CASES
+from tests.test_sql_checks import CASES
 
 
 def plan_text(df) -> str:

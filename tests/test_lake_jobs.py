@@ -301,3 +301,24 @@ def test_month_partitioned_merge_rerun_after_stop(spark, tmp_path, order_source)
     got = {k: sorted_rows(v) for k, v in
            refresh.refresh_orders(stopped, orders, items, pays).items()}
     assert got == expected
+
+
+def test_stream_customers_ignores_older_and_replayed_rows(spark, lake, tmp_path):
+    landing = tmp_path / "feed"
+    landing.mkdir()
+    lake.overwrite("customers", spark.createDataFrame([("a", "ua", 1, "x", "S1")],
+                                                      model.CUSTOMERS.schema))
+    ckpt = str(tmp_path / "ckpt")
+    newest = [("a", "ua", 5, "new", "S1", TS(2023, 11, 1))]
+    older = [("a", "ua", 4, "older", "S1", TS(2023, 10, 1)),
+             ("a", "ua", 6, "tie-low", None, TS(2023, 11, 1))]
+    write_file(spark.createDataFrame(newest, model.CUSTOMER_FEED.schema), landing / "f1.parquet")
+    streams.stream_refresh_customers(spark, lake, str(landing), ckpt)
+    write_file(spark.createDataFrame(older, model.CUSTOMER_FEED.schema), landing / "f2.parquet")
+    out = streams.stream_refresh_customers(spark, lake, str(landing), ckpt)
+    assert [tuple(r) for r in out.collect()] == [("a", "ua", 6, "tie-low", None)]
+    # Applying the same rows again (a replayed batch) changes nothing.
+    feed = spark.read.parquet(str(landing))
+    streams.apply_newer_versions(lake, "customers", feed)
+    assert [tuple(r) for r in lake.read("customers").select(*model.CUSTOMERS.column_names)
+            .collect()] == [("a", "ua", 6, "tie-low", None)]

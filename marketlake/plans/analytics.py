@@ -172,20 +172,25 @@ def approx_distinct_buyers_by_state(fact: DataFrame, rsd: float = 0.01) -> DataF
                  .alias("buyers")))
 
 
+def share_of_total(grouped: DataFrame, measure: str, name: str = "share") -> DataFrame:
+    """Add each group's share of the total of ``measure`` (NULL when the total is 0
+    or NULL). ``grouped`` is an aggregated result, one row per pie slice, so the
+    total over it is a small single-partition window."""
+    total = F.sum(measure).over(Window.partitionBy()).cast("double")
+    return grouped.withColumn(name, F.when(total != 0, F.col(measure).cast("double") / total))
+
+
 def order_status_share(orders: DataFrame) -> DataFrame:
     """Orders per stored status (NULL is one group) and their share of all orders."""
     g = orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))
-    total = F.sum("orders").over(Window.partitionBy())
-    return g.withColumn("share", F.col("orders") / total)
+    return share_of_total(g, "orders")
 
 
 def payment_type_share(payments: DataFrame) -> DataFrame:
     """Legs and payment value per payment type and the share of all value."""
     g = (payments.groupBy("payment_type")
          .agg(F.count(F.lit(1)).alias("legs"), F.sum("payment_value").alias("value")))
-    total = F.sum("value").over(Window.partitionBy()).cast("double")
-    share = F.when(total != 0, F.col("value").cast("double") / total)
-    return g.withColumn("share", share)
+    return share_of_total(g, "value")
 
 
 # -- delivery ---------------------------------------------------------------

@@ -23,3 +23,20 @@ def log_lines_scan(spark: SparkSession, log_dir: str, pattern: str = "*.json",
         F.concat(F.lit(log_file_prefix), F.col("_metadata.file_name")).alias("log_file"),
         F.col("value").alias("line"),
     )
+
+
+def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Open a table stored at ``path`` in the given format."""
+    return spark.read.format(fmt).load(path)
+
+
+def register_external(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
+                      view: str | None = None) -> DataFrame:
+    """Create or replace an external catalog table over ``path`` (schema read from the
+    files) and, optionally, a view over it for SQL access; returns the table."""
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
+    spark.sql(f"CREATE TABLE {quoted} USING {fmt} LOCATION '{path}'")
+    if view:
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW `{view}` AS SELECT * FROM {quoted}")
+    return spark.table(name)

@@ -104,3 +104,29 @@ def test_surrogate_key_shape(spark):
     sid = df.select(rules.surrogate_key("u")).collect()[0][0]
     parts = sid.split("-")
     assert [len(p) for p in parts] == [8, 4, 4, 4, 12]
+
+
+def test_time_money_json_and_path_helpers(spark):
+    df = spark.createDataFrame(
+        [(TS(2023, 1, 1, 23, 30), Decimal("2.675"), '{"add": {"path": "p1"}}', "x")],
+        "ts timestamp_ntz, m decimal(10,5), j string, f string")
+    r = df.select(rules.add_minutes("ts", 45).alias("later"),
+                  rules.round_money("m").alias("rounded"),
+                  rules.json_scalar("j", "$.add.path").alias("added"),
+                  rules.json_scalar("j", "$.remove.path").alias("removed"),
+                  rules.build_path("root/", "f").alias("path"),
+                  rules.build_path("root/", F.lit(None).cast("string")).alias("none"),
+                  rules.month_start("ts").alias("month")).collect()[0]
+    assert r.later == TS(2023, 1, 2, 0, 15)
+    assert r.rounded == Decimal("2.68")
+    assert (r.added, r.removed) == ("p1", None)
+    assert (r.path, r.none) == ("root/x", None)
+    assert str(r.month) == "2023-01-01"
+
+
+def test_share_of_total_handles_zero_total(spark):
+    from marketlake.plans.analytics import share_of_total
+    g = spark.createDataFrame([("a", 0), ("b", 0)], "k string, v int")
+    assert [r.share for r in share_of_total(g, "v").collect()] == [None, None]
+    g2 = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v int")
+    assert sorted(r.share for r in share_of_total(g2, "v").collect()) == [0.25, 0.75]

@@ -58,3 +58,12 @@ def test_lookup_join_keeps_duplicate_matches(spark):
     got = sorted(map(tuple, lookup_join(products, lookup, "product_category_name")
                      .select("product_id", F.coalesce("english", F.lit("-"))).collect()))
     assert got == [("p1", "A1"), ("p1", "A2"), ("p2", "-"), ("p3", "-")]
+
+
+def test_table_scan_and_external_registration(spark, tmp_path):
+    from marketlake.sources.files import register_external, table_scan
+    path = str(tmp_path / "t")
+    spark.createDataFrame([("a", 1)], "k string, v int").write.parquet(path)
+    assert [tuple(r) for r in table_scan(spark, path).collect()] == [("a", 1)]
+    register_external(spark, "ext_check", path, view="ext_check_view")
+    assert spark.sql("SELECT v FROM ext_check_view").collect()[0].v == 1

@@ -21,6 +21,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _TAG_CHARS = re.compile(r"[^A-Za-z0-9_.-]+")
 
@@ -181,6 +182,20 @@ class Lake:
         self.spark.sql(f"REFRESH TABLE {name}")
         return written
 
+    def add_partition(self, table: str, df: DataFrame, value: str) -> bool:
+        """Append ``df`` as a new partition ``value`` of a table partitioned by one
+        string column. The rows are written to their own folder and then added to
+        the table in one catalog operation, so an append is all or nothing. Returns
+        False, writing nothing, when the partition already exists (a retried append).
+        """
+        column = self.partition_columns(table)[0]
+        if value in self.partition_values(table):
+            return False
+        columns = [c for c in self.read(table).columns if c != column]
+        self.replace_partitions(table, df.select(*columns).withColumn(column, F.lit(value)),
+                                [value], tag=value)
+        return True
+
     def partition_has_tag(self, location: str, tag: str) -> bool:
         """Whether a partition location was written by a snapshot tagged ``tag``."""
         return f"--{_TAG_CHARS.sub('_', tag)}/" in location

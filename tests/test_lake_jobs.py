@@ -322,3 +322,20 @@ def test_stream_customers_ignores_older_and_replayed_rows(spark, lake, tmp_path)
     streams.apply_newer_versions(lake, "customers", feed)
     assert [tuple(r) for r in lake.read("customers").select(*model.CUSTOMERS.column_names)
             .collect()] == [("a", "ua", 6, "tie-low", None)]
+
+
+def test_orders_partitioned_by_batch_append_once(spark, tmp_path, order_source):
+    from marketlake.sources.lake import Lake
+    orders, items, pays = order_source
+    lake = Lake(spark, str(tmp_path / "batches"), "batch_parts")
+    seed_orders_lake(lake, orders, items, pays, ["o1", "o2"])
+    lake.overwrite("orders", lake.read("orders").withColumn(refresh.LOAD_BATCH, F.lit("initial")),
+                   partition_by=[refresh.LOAD_BATCH])
+    out = refresh.refresh_orders(lake, orders, items, pays)
+    assert sorted(r.order_id for r in out["orders"].collect()) == ["n3", "o1", "o2"]
+    assert len(lake.partition_values("orders")) == 2
+    # Adding the same batch again is skipped rather than duplicated.
+    batch = orders.filter("order_id = 'n3'")
+    assert not lake.add_partition("orders", batch, next(
+        v for v in lake.partition_values("orders") if v != "initial"))
+    assert lake.read("orders").count() == 3

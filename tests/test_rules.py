@@ -130,3 +130,20 @@ def test_share_of_total_handles_zero_total(spark):
     assert [r.share for r in share_of_total(g, "v").collect()] == [None, None]
     g2 = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v int")
     assert sorted(r.share for r in share_of_total(g2, "v").collect()) == [0.25, 0.75]
+
+
+def test_case_and_accent_insensitive_category_lookup(spark):
+    from marketlake.plans.loads import CI_AI_COLLATION, products_with_english
+    # Made-up category spellings: accents and case differ; a trailing space does not match.
+    products = spark.createDataFrame(
+        [("p1", "Decoração_X"), ("p2", "decoracao_x "), ("p3", None), ("p4", "DECORACAO_X")],
+        "product_id string, product_category_name string")
+    translations = spark.createDataFrame([("decoracao_x", "decor_x"), (None, "nothing")],
+                                         "product_category_name string, "
+                                         "product_category_name_english string")
+    ci = {r.product_id: r.product_category_in_english for r in
+          products_with_english(products, translations, CI_AI_COLLATION).collect()}
+    assert ci == {"p1": "decor_x", "p2": "others", "p3": "others", "p4": "decor_x"}
+    exact = {r.product_id: r.product_category_in_english for r in
+             products_with_english(products, translations).collect()}
+    assert exact == {"p1": "others", "p2": "others", "p3": "others", "p4": "others"}

@@ -117,7 +117,12 @@ class Lake:
             self.overwrite(table, df)
             return
         columns = self.read(table).columns
-        df.select(*columns).write.format(self.format).mode("append").save(self.location(table))
+        if self.partition_columns(table):
+            # Through the catalog, so new partitions are registered with the table.
+            df.select(*columns).write.insertInto(self.qualified(table))
+        else:
+            df.select(*columns).write.format(self.format).mode("append") \
+                .save(self.location(table))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
 
     def partition_columns(self, table: str) -> list[str]:

@@ -67,3 +67,13 @@ def test_table_scan_and_external_registration(spark, tmp_path):
     assert [tuple(r) for r in table_scan(spark, path).collect()] == [("a", 1)]
     register_external(spark, "ext_check", path, view="ext_check_view")
     assert spark.sql("SELECT v FROM ext_check_view").collect()[0].v == 1
+
+
+def test_lake_append_to_partitioned_table_registers_partitions(lake, spark):
+    df = spark.createDataFrame([("a", "2023-01"), ("b", "2023-02")], "k string, m string")
+    lake.overwrite("parted", df, partition_by=["m"])
+    lake.append("parted", spark.createDataFrame([("c", "2023-03"), ("d", "2023-01")],
+                                                "k string, m string"))
+    assert lake.partition_values("parted") == {"2023-01", "2023-02", "2023-03"}
+    assert sorted(r.k for r in lake.read("parted").collect()) == ["a", "b", "c", "d"]
+    assert sorted(r.k for r in lake.read("parted").filter("m = '2023-01'").collect()) == ["a", "d"]

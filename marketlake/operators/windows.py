@@ -2,10 +2,11 @@
 
 ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group to
 one task. That is right for ordinary groups and wrong for a group holding a large
-share of the table. ``number_rows`` first counts rows per group (a partial
-aggregation), numbers ordinary groups with the window, and numbers groups above
-``hot_rows`` by a range-partitioned sort instead: each task numbers its slice of
+share of the table. ``number_rows`` numbers ordinary groups with the window, and
+groups above ``hot_rows`` by a range-partitioned sort instead: each task numbers its slice of
 the hot group and adds the number of that group's rows held by earlier tasks.
+Hot groups are found from a sample (see ``operators.skew``); the numbering is exact
+whichever path a group takes.
 """
 
 from __future__ import annotations
@@ -14,29 +15,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.sampling import checkpointed
+from marketlake.operators.skew import HOT_KEY_SAMPLE, hot_keys
 
 DEFAULT_HOT_ROWS = 2_000_000
 
 
 def number_rows(df: DataFrame, by: list[str], order: list[Column], name: str = "row_number",
-                hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                hot_rows: int = DEFAULT_HOT_ROWS,
+                sample_fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
     """Add ``name`` = 1..n within each group of ``by`` in ``order``.
 
     ``order`` should be a total order up to exact repeats; tied rows are then
     interchangeable and any numbering of them gives the same result.
     """
-    counts = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-              .filter(F.col("__n") > hot_rows).select(*by))
-    # At most (rows / hot_rows) keys can exceed the bound, so this list is small.
-    hot = counts.collect()
     window = Window.partitionBy(*by).orderBy(*order)
-    if not hot:
+    hot = hot_keys(df, by, hot_rows, sample_fraction)
+    if hot is None:
         return df.withColumn(name, F.row_number().over(window))
-    spark = df.sparkSession
-    hot_keys = F.broadcast(spark.createDataFrame(hot, counts.schema))
-    ordinary = (df.join(hot_keys, by, "left_anti")
+    hot_keys_b = F.broadcast(hot)
+    ordinary = (df.join(hot_keys_b, by, "left_anti")
                 .withColumn(name, F.row_number().over(window)))
-    heavy = _number_by_range(df.join(hot_keys, by, "left_semi"), by, order, name)
+    heavy = _number_by_range(df.join(hot_keys_b, by, "left_semi"), by, order, name)
     return ordinary.unionByName(heavy)
 
 

@@ -13,7 +13,7 @@ def test_hot_group_numbering_matches_window(spark):
     rows += [("a", 2, "x"), ("a", 1, "y"), ("a", 1, "y"), ("b", None, "z"), ("b", 1, None)]
     df = spark.createDataFrame(rows, "g string, n int, p string").repartition(5)
     order = [F.col("n").asc_nulls_last(), F.col("p").asc_nulls_last()]
-    got = number_rows(df, ["g"], order, "rn", hot_rows=100)
+    got = number_rows(df, ["g"], order, "rn", hot_rows=100, sample_fraction=1.0)
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
     per_group = got.groupBy("g").agg(F.min("rn"), F.max("rn"), F.count("*"),

@@ -13,7 +13,10 @@ every cell converts to its column's type.
 
 Each table's rules are evaluated in one pass and the flagged rows are
 materialised once, so the accepted and the rejected writes read the same rows.
-Parent keys are read back from the accepted tables just written.
+Parent keys are read back from the accepted tables just written. Repeated keys and
+orphan foreign-key values are found from per-value aggregates and joined back as
+small sets, broadcast after a size check, so the rows of a table are not shuffled
+once per rule.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import model
-from marketlake.operators.quality import duplicate_keys, too_wide
+from marketlake.operators.joins import bounded_broadcast
+from marketlake.operators.quality import duplicate_keys, orphans, too_wide
 from marketlake.operators.sampling import checkpointed
 from marketlake.sources.folder import SourceFolder
 from marketlake.sources.lake import Lake
@@ -56,15 +60,18 @@ def flag_rows(df: DataFrame, spec: model.TableSpec,
     if spec.primary_key:
         keys = list(spec.primary_key)
         dups = duplicate_keys(df, keys).select(*keys, F.lit(True).alias("__dup"))
-        flagged = flagged.join(dups, keys, "left")
+        flagged = flagged.join(bounded_broadcast(dups), keys, "left")
         rules.append((F.coalesce(F.col("__dup"), F.lit(False)),
                       f"duplicate_key({','.join(keys)})"))
     for i, (col, parent, pcol) in enumerate(spec.foreign_keys):
-        marker = f"__fk{i}"
-        pk = parents[parent].select(F.col(pcol).alias(f"__pk{i}"),
-                                    F.lit(True).alias(marker))
-        flagged = flagged.join(pk, F.col(col) == F.col(f"__pk{i}"), "left")
-        rules.append((F.col(col).isNotNull() & F.col(marker).isNull(), f"foreign_key({col})"))
+        # Only the child values naming no parent are joined back: they come from the
+        # distinct child values, so the child rows themselves are never shuffled here
+        # when that set is small enough to broadcast.
+        marker = f"__orphan{i}"
+        bad = orphans(df, col, parents[parent], pcol).select(
+            F.col(col).alias(f"__bad{i}"), F.lit(True).alias(marker))
+        flagged = flagged.join(bounded_broadcast(bad), F.col(col) == F.col(f"__bad{i}"), "left")
+        rules.append((F.col(marker).isNotNull(), f"foreign_key({col})"))
     return flagged.select(*spec.column_names, _first_rule(rules).alias("rule"))
 
 

@@ -29,10 +29,13 @@ FULL_LOADS = ["customers", "geolocation", "sellers", "orders", "order_items",
 CI_AI_COLLATION = "UNICODE_CI_AI"
 
 
-def load_table(source: SourceFolder, lake: Lake, name: str) -> DataFrame:
+def load_table(source: SourceFolder, lake: Lake, name: str,
+               bucket_by: tuple[int, list[str]] | None = None) -> DataFrame:
     """Replace lake table ``name`` with the source table's rows; returns the lake
-    table as written."""
-    lake.overwrite(name, source.table(name))
+    table as written. Orders, lines and payments loaded with the same
+    ``bucket_by=(n, ["order_id"])`` are joined and grouped per order without a
+    shuffle."""
+    lake.overwrite(name, source.table(name), bucket_by=bucket_by)
     return lake.read(name)
 
 

@@ -97,8 +97,15 @@ class Lake:
 
     # -- writes -------------------------------------------------------------
     def overwrite(self, table: str, df: DataFrame, tag: str | None = None,
-                  partition_by: list[str] | None = None) -> str:
-        """Replace the table's rows with ``df``; returns the new snapshot path."""
+                  partition_by: list[str] | None = None,
+                  bucket_by: tuple[int, list[str]] | None = None) -> str:
+        """Replace the table's rows with ``df``; returns the new snapshot path.
+
+        ``bucket_by=(n, columns)`` hash-buckets and sorts the rows on ``columns``:
+        tables bucketed alike on a key are joined and grouped on it without a shuffle.
+        """
+        if bucket_by:
+            return self._overwrite_bucketed(table, df, tag, bucket_by)
         path = self._snapshot_path(table, tag)
         if partition_by:
             # Adaptive execution merges small partition slices and splits a large
@@ -111,6 +118,25 @@ class Lake:
         self._point(table, path, df, partition_by or [])
         return path
 
+    def _overwrite_bucketed(self, table: str, df: DataFrame, tag: str | None,
+                            bucket_by: tuple[int, list[str]]) -> str:
+        n, cols = bucket_by
+        path = self._snapshot_path(table, tag)
+        staging = f"{table}__{path.rsplit('/', 1)[-1].split('--')[0].replace('-', '_')}"
+        # Bucketed files are written through a catalog table; the staging entry is
+        # external, so dropping it leaves the files for the real table to point at.
+        (df.write.format(self.format).mode("errorifexists").bucketBy(n, *cols).sortBy(*cols)
+         .option("path", path).saveAsTable(self.qualified(staging)))
+        self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
+        name = self.qualified(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+        keys = ", ".join(_quote(c) for c in cols)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.format} "
+                       f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n} BUCKETS "
+                       f"LOCATION {_literal(path)}")
+        return path
+
     def append(self, table: str, df: DataFrame) -> None:
         """Add ``df``'s rows to the table (columns matched by name)."""
         if not self.exists(table):

@@ -55,3 +55,19 @@ def test_no_cartesian_product_or_python_evaluation(spark, data_root, tmp_path, n
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                      "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert operator not in text, f"{name} plans {operator}"
+
+
+def test_bucketed_lake_tables_join_and_group_without_shuffle(spark, data_root, tmp_path):
+    from marketlake.plans.analytics import payment_mismatch
+    src = SourceFolder(spark, f"{data_root}/sf0.001")
+    lake = Lake(spark, str(tmp_path / "lake"), "bucketed_plans")
+    for name in ("orders", "order_items", "order_payments"):
+        lake.overwrite(name, src.table(name), bucket_by=(8, ["order_id"]))
+    items, pays, orders = lake.read("order_items"), lake.read("order_payments"), lake.read("orders")
+    mismatch = payment_mismatch(items, pays)
+    joined = items.join(orders, "order_id")
+    for df in (mismatch, joined):
+        assert "Exchange" not in plan_text(df)
+    expected = payment_mismatch(src.order_items(), src.order_payments())
+    assert sorted(map(str, mismatch.collect())) == sorted(map(str, expected.collect()))
+    assert joined.count() == src.order_items().join(src.orders(), "order_id").count()

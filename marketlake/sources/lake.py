@@ -91,6 +91,24 @@ class Lake:
             name += "--" + _TAG_CHARS.sub("_", tag)
         return f"{self.root}/{table}/{name}"
 
+    def add_column(self, table: str, name: str, type_ddl: str) -> None:
+        """Add a column; rows written before it read it as NULL."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS "
+                       f"({_quote(name)} {type_ddl})")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+
+    def set_property(self, table: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES "
+                       f"({_literal(key)} = {_literal(value)})")
+
+    def get_property(self, table: str, key: str) -> str:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} "
+                              f"({_literal(key)})").collect()
+        value = rows[0]["value"] if rows else None
+        if value is None or "does not have property" in value:
+            raise KeyError(f"table {table} has no property {key}")
+        return value
+
     # -- reads --------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))

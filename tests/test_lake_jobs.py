@@ -339,3 +339,26 @@ def test_orders_partitioned_by_batch_append_once(spark, tmp_path, order_source):
     assert not lake.add_partition("orders", batch, next(
         v for v in lake.partition_values("orders") if v != "initial"))
     assert lake.read("orders").count() == 3
+
+
+def test_bucketed_customers_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    from marketlake.sources.lake import Lake
+    customers = spark.createDataFrame([(f"c{i}", f"u{i}", i, "x", "S1") for i in range(40)],
+                                      model.CUSTOMERS.schema)
+    feed = spark.createDataFrame([("c3", "u3", 99, "y", "S2", TS(2023, 10, 1)),
+                                  ("new", "un", 1, "z", "S3", TS(2023, 10, 2))],
+                                 model.CUSTOMER_FEED.schema)
+    plain = Lake(spark, str(tmp_path / "plain"), "plain_customers")
+    plain.overwrite("customers", customers)
+    expected = sorted_rows(refresh.refresh_customers(plain, feed))
+    parted = Lake(spark, str(tmp_path / "parted"), "bucket_customers")
+    refresh.write_bucketed_customers(parted, "customers", customers, buckets=8)
+    before = parted.partition_locations("customers")
+    assert sorted_rows(refresh.refresh_customers(parted, feed)) == expected
+    after = parted.partition_locations("customers")
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert 1 <= len(changed) <= 2 and len(after) >= len(before)
+    streamed = Lake(spark, str(tmp_path / "streamed"), "stream_bucket_customers")
+    refresh.write_bucketed_customers(streamed, "customers", customers, buckets=8)
+    streams.apply_newer_versions(streamed, "customers", feed)
+    assert sorted_rows(streamed.read("customers").select(*model.CUSTOMERS.column_names)) == expected

@@ -362,3 +362,22 @@ def test_bucketed_customers_merge_rewrites_only_touched_buckets(spark, tmp_path)
     refresh.write_bucketed_customers(streamed, "customers", customers, buckets=8)
     streams.apply_newer_versions(streamed, "customers", feed)
     assert sorted_rows(streamed.read("customers").select(*model.CUSTOMERS.column_names)) == expected
+
+
+def test_replay_on_bucketed_table_matches_plain(spark, tmp_path):
+    from marketlake.sources.lake import Lake
+    customers = spark.createDataFrame([(f"c{i}", f"u{i}", i, "x", "S1") for i in range(30)],
+                                      model.CUSTOMERS.schema)
+    feed = spark.createDataFrame(
+        [("c1", "u1", 7, "y", "S2", TS(2023, 10, 1)), ("n1", "v1", 1, "z", "S3", TS(2023, 10, 1)),
+         ("n1", "v1", 2, "z", "S3", TS(2023, 10, 4)), ("c2", "u2", 8, None, "S1", TS(2023, 10, 4))],
+        model.CUSTOMER_FEED.schema)
+    plain = Lake(spark, str(tmp_path / "plain"), "replay_plain")
+    plain.overwrite("customers", customers)
+    want = sorted_rows(refresh.replay_customer_feed_daily(plain, feed))
+    parted = Lake(spark, str(tmp_path / "parted"), "replay_parted")
+    refresh.write_bucketed_customers(parted, "customers", customers, buckets=4)
+    assert sorted_rows(refresh.replay_customer_feed_daily(parted, feed)) == want
+    cols = model.CUSTOMERS.column_names
+    assert sorted_rows(parted.read("customers").select(*cols)) == \
+        sorted_rows(plain.read("customers").select(*cols))

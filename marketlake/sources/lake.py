@@ -49,10 +49,13 @@ class Lake:
     @classmethod
     def from_session(cls, spark: SparkSession, database: str | None = None) -> "Lake":
         """The lake configured for the session: ``spark.marketlake.lake.root`` (and
-        ``spark.marketlake.lake.database``), by default a folder in the warehouse."""
+        ``spark.marketlake.lake.database``); by default a folder in the shared folder
+        named by ``spark.checkpoint.dir``, or else in the warehouse."""
         root = spark.conf.get("spark.marketlake.lake.root", None)
         if not root:
-            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlake_lake"
+            shared = spark.conf.get("spark.checkpoint.dir", None)
+            base = shared or spark.conf.get("spark.sql.warehouse.dir")
+            root = base.rstrip("/") + "/marketlake_lake"
         db = database or spark.conf.get("spark.marketlake.lake.database", None) or "marketlake"
         return cls(spark, root, db)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake import model
 from marketlake.functions.rules import fill_default, month_start
+from marketlake.functions.text import folded
 from marketlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from marketlake.plans.facts import OTHERS
 from marketlake.sources.folder import SourceFolder
@@ -25,9 +26,6 @@ from marketlake.sources.lake import Lake
 FULL_LOADS = ["customers", "geolocation", "sellers", "orders", "order_items",
               "order_payments", "products"]
 
-# Comparison used by the accent- and case-insensitive category lookup.
-CI_AI_COLLATION = "UNICODE_CI_AI"
-
 
 def load_table(source: SourceFolder, lake: Lake, name: str,
                bucket_by: tuple[int, list[str]] | None = None) -> DataFrame:
@@ -40,30 +38,42 @@ def load_table(source: SourceFolder, lake: Lake, name: str,
 
 
 def products_with_english(products: DataFrame, translations: DataFrame,
-                          collation: str | None = None,
+                          fold: bool = False,
                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Products left-joined to their category translations.
 
-    Names compare byte for byte unless ``collation`` is given (for example
-    ``UNICODE_CI_AI``, which ignores case and accents as the source database's
-    default comparison does). A category listed twice gives its products two rows;
-    an unmatched product, or a NULL English name, gives 'others'; '' stays ''.
+    Names compare byte for byte, or with ``fold`` after case folding and accent
+    removal (as the source database's default comparison does). A category listed
+    twice gives its products two rows; an unmatched product, or a NULL English name,
+    gives 'others'; '' stays ''.
+
+    With ``fold``, the folded key is computed once per distinct category name of
+    each side, and the names are paired in that small set; products then join the
+    pairs on their category name as stored, a plain equi-join that can be broadcast,
+    so the product rows are never shuffled by a category key.
     """
     t = translations.select(F.col("product_category_name").alias("t_category"),
                             "product_category_name_english")
     p = products.select("product_id", "product_category_name")
-    left, right = F.col("product_category_name"), F.col("t_category")
-    if collation:
-        left, right = F.collate(left, collation), F.collate(right, collation)
-    joined = p.join(bounded_broadcast(t, max_rows), left == right, "left")
+    if fold:
+        names = (p.select("product_category_name").distinct()
+                 .filter(F.col("product_category_name").isNotNull())
+                 .withColumn("__key", folded("product_category_name")))
+        keyed = t.withColumn("__key", folded("t_category"))
+        pairs = (names.join(bounded_broadcast(keyed, max_rows), "__key")
+                 .select("product_category_name", "product_category_name_english"))
+        joined = p.join(bounded_broadcast(pairs, max_rows), "product_category_name", "left")
+    else:
+        joined = p.join(bounded_broadcast(t, max_rows),
+                        F.col("product_category_name") == F.col("t_category"), "left")
     return joined.select("product_id", "product_category_name",
                          fill_default("product_category_name_english", OTHERS)
                          .alias("product_category_in_english"))
 
 
-def load_products(source: SourceFolder, lake: Lake, collation: str | None = None) -> DataFrame:
+def load_products(source: SourceFolder, lake: Lake, fold: bool = False) -> DataFrame:
     """Full load of products with their English category names (three columns)."""
-    rows = products_with_english(source.products(), source.translations(), collation)
+    rows = products_with_english(source.products(), source.translations(), fold)
     lake.overwrite("products", rows)
     return lake.read("products")
 
@@ -161,7 +171,7 @@ def load_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def products_translated_ci_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceFolder(spark, source_dir)
-    return products_with_english(src.products(), src.translations(), CI_AI_COLLATION)
+    return products_with_english(src.products(), src.translations(), fold=True)
 
 
 def initial_load_all_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,11 +52,21 @@ def test_no_cartesian_product_or_python_evaluation(spark, data_root, tmp_path, n
         text = plan_text(CASES[name][0](spark, f"{data_root}/sf0.001"))
     finally:
         spark.conf.unset("spark.marketlake.lake.root")
+    # Folding category names runs Python over the distinct names only.
+    python_ok = {"products_translated_ci"}
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                      "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
+        if operator in ("ArrowEvalPython",) and name in python_ok:
+            continue
         assert operator not in text, f"{name} plans {operator}"
 
 
+def test_folded_category_join_does_not_shuffle_products(spark, data_root):
+    from marketlake.plans import loads as load_jobs
+    text = plan_text(load_jobs.products_translated_ci_job(spark, f"{data_root}/sf0.001"))
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
+
+
 def test_bucketed_lake_tables_join_and_group_without_shuffle(spark, data_root, tmp_path):
     from marketlake.plans.analytics import payment_mismatch
     src = SourceFolder(spark, f"{data_root}/sf0.001")

@@ -133,7 +133,7 @@ def test_share_of_total_handles_zero_total(spark):
 
 
 def test_case_and_accent_insensitive_category_lookup(spark):
-    from marketlake.plans.loads import CI_AI_COLLATION, products_with_english
+    from marketlake.plans.loads import products_with_english
     # Made-up category spellings: accents and case differ; a trailing space does not match.
     products = spark.createDataFrame(
         [("p1", "Decoração_X"), ("p2", "decoracao_x "), ("p3", None), ("p4", "DECORACAO_X")],
@@ -142,8 +142,16 @@ def test_case_and_accent_insensitive_category_lookup(spark):
                                          "product_category_name string, "
                                          "product_category_name_english string")
     ci = {r.product_id: r.product_category_in_english for r in
-          products_with_english(products, translations, CI_AI_COLLATION).collect()}
+          products_with_english(products, translations, fold=True).collect()}
     assert ci == {"p1": "decor_x", "p2": "others", "p3": "others", "p4": "decor_x"}
     exact = {r.product_id: r.product_category_in_english for r in
              products_with_english(products, translations).collect()}
     assert exact == {"p1": "others", "p2": "others", "p3": "others", "p4": "others"}
+
+
+def test_fold_text():
+    from marketlake.functions.text import fold_text
+    assert fold_text("Decoração_X") == fold_text("decoracao_x") == "decoracao_x"
+    assert fold_text("decoracao_x ") != fold_text("decoracao_x")
+    assert fold_text("STRASSE") == fold_text("straße")
+    assert fold_text(None) is None

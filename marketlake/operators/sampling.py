@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.rules import DEFAULT_SEED, seeded_hash
+from marketlake.operators.joins import bounded_broadcast
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -57,5 +58,7 @@ def sample_assign(rows: DataFrame, key: str, donors: DataFrame, donor_order: lis
         return rows.select(key, *[F.lit(None).cast(donors.schema[c].dataType).alias(c)
                                   for c in donor_columns]).limit(0)
     draws = rows.select(key, (seeded_hash(tag, key, seed) % F.lit(total)).alias("__donor"))
-    return draws.join(indexed.select("__donor", *donor_columns), "__donor").select(
-        key, *donor_columns)
+    # New rows are usually few next to the donors: broadcast them (after a size check)
+    # so the donor table is streamed, not shuffled.
+    return bounded_broadcast(draws).join(indexed.select("__donor", *donor_columns),
+                                         "__donor").select(key, *donor_columns)

@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
 PIECE_CHARS = 200_000
+BATCH_ROWS = 1_000
 # Runs of white space too long for the library's pattern matching; the pattern takes
 # such a run in one piece, but for its last character when a word follows.
 LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
@@ -61,21 +63,47 @@ class ByteBpe:
         return self.by_pattern.decode_bytes(ids)
 
 
-def encode_documents(docs: DataFrame, rank_path: str) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs(doc_id, text)``; a null or empty text has
-    an empty list of ids. ``rank_path`` must be readable on every executor."""
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
+def encode_documents(docs: DataFrame, rank_path: str, keep_ids: bool = True) -> DataFrame:
+    """Encode every text, decode it again, and keep the tokens with digests of both.
+
+    Per row of ``docs(doc_id, text)``: ``n_tokens``, ``ids_sha256`` (of the decimal ids
+    joined by commas), ``decoded_sha256`` (of the decoded bytes), both in lower-case hex,
+    and, unless ``keep_ids`` is off, the ``ids``. A null text counts as empty.
+    ``rank_path`` must be readable on every executor.
+    """
+    def encoded(bpe: ByteBpe, decimal: list[str], text: str) -> tuple:
+        count, of_ids, of_bytes, kept = 0, hashlib.sha256(), hashlib.sha256(), []
+        for ids in bpe.encode(text):
+            if ids:
+                of_ids.update(("," * bool(count) + ",".join(map(decimal.__getitem__, ids))).encode())
+                of_bytes.update(bpe.decode(ids))
+                count += len(ids)
+                if keep_ids:
+                    kept.append(np.array(ids, np.int32))
+        return count, of_ids.hexdigest(), of_bytes.hexdigest(), *(
+            [np.concatenate(kept) if kept else np.zeros(0, np.int32)] if keep_ids else [])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(rank_path)
+        decimal = [str(i) for i in range(bpe.by_pattern.n_vocab)]
         for batch in batches:
-            for row in range(0, len(batch), 256):
-                part = batch.slice(row, 256)
-                ids = [[i for piece in bpe.encode(text.as_py() or "") for i in piece]
-                       for text in part.column("text")]
+            for start in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                columns = zip(*(encoded(bpe, decimal, text.as_py() or "") for text in part.column("text")),
+                              strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
-                    names=["doc_id", "ids"])
+                    [part.column("doc_id"),
+                     *(pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True))],
+                    names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][:len(kinds) + 1])
+
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32())][:3 + keep_ids]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, ids array<int>")
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+             + ", ids array<int>" * keep_ids)
 
 
 def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
@@ -90,37 +118,6 @@ def decode_documents(encoded: DataFrame, rank_path: str) -> DataFrame:
         run, "doc_id long, bytes binary")
 
 
-def round_trip_digests(docs: DataFrame, rank_path: str) -> DataFrame:
-    """Encode and decode every text, and keep the digests of both.
-
-    Per row of ``docs(doc_id, text)``: ``n_tokens``, ``ids_sha256`` (of the decimal ids
-    joined by commas) and ``decoded_sha256`` (of the decoded bytes), both in lower-case
-    hex. A null text counts as empty.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(rank_path)
-        decimal = [str(i) for i in range(bpe.by_pattern.n_vocab)]
-        for batch in batches:
-            rows = []
-            for value in batch.column("text"):
-                count, of_ids, of_bytes = 0, hashlib.sha256(), hashlib.sha256()
-                for ids in bpe.encode(value.as_py() or ""):
-                    if ids:
-                        of_ids.update(("," * bool(count) + ",".join(map(decimal.__getitem__, ids)))
-                                      .encode())
-                        of_bytes.update(bpe.decode(ids))
-                        count += len(ids)
-                rows.append((count, of_ids.hexdigest(), of_bytes.hexdigest()))
-            counts, ids_digests, bytes_digests = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()),
-                 pa.array(ids_digests, pa.string()), pa.array(bytes_digests, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-
-
 def byte_bpe_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and decode every document by the multilingual ranks in ``$TOKENIZER_DIR``."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    return round_trip_digests(table(spark, source_dir, "documents"), path)
+    return encode_documents(table(spark, source_dir, "documents"), default_ranks(), keep_ids=False)

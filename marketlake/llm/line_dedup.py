@@ -6,9 +6,9 @@ variants are hashed, lines that share a variant are joined, their edit distance
 verified, and the earliest line stays.
 
 Long lines have many variants and few partners. Therefore lines are first compared by
-context: a line is cut in four parts, and one edit leaves everything outside one part as
-it was. Only lines that share such a context with another line get variants, and only of
-the part in question.
+context: a line is cut in parts, and one edit leaves everything outside one part as it
+was. Only lines that share such a context with another line, first with few parts and
+then with many, get variants, and only of the part in question.
 """
 
 from __future__ import annotations
@@ -20,50 +20,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import WHITE_SPACE, stored, table
+from marketlake.llm.common import stored, table
 from marketlake.operators.joins import bounded_broadcast
 
 # Shorter lines are too common to tell whether they were copied; they always stay.
 MIN_CHARS = 32
-PARTS = 4
-# Parts are a multiple of this long, so that lines of nearly equal length are cut alike.
-STEP = 8
+# Number of parts, and the number of characters that their length is a multiple of, so
+# that lines of nearly equal length are cut alike.
+PARTS, STEP = 4, 8
+FINE_PARTS, FINE_STEP = 16, 2
+BLANKS = " \t\n\x0b\x0c\r"
 
 
-def _part(chars: Column) -> Column:
-    return (F.floor(chars / (PARTS * STEP)) * STEP).cast("int")
+def _part_sizes(chars: Column, parts: int, step: int) -> list[Column]:
+    """The part size for a line of ``chars`` characters. Where a new size starts, a partner
+    that is one shorter has the old one, so that comes second (else null)."""
+    size = (F.floor(chars / (parts * step)) * step).cast("int")
+    return [size, F.when((chars % (parts * step) == 0) & (size > step), size - step)]
 
 
-def _context(line: Column, chars: Column, part: Column, k: int) -> Column:
+def _context(line: Column, chars: Column, size: Column, k: Column, parts: int) -> Column:
     """Hash of the line without its part ``k``, and of where that was."""
-    return F.xxhash64(part, F.lit(k), F.substr(line, F.lit(1), part * k),
-                      F.substr(line, chars - part * (PARTS - 1 - k) + 1))
+    return F.xxhash64(size, k, F.substr(line, F.lit(1), size * k),
+                      F.substr(line, chars - size * (F.lit(parts - 1) - k) + 1))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines to judge, with their place, hash and text, per document."""
-    line = F.col("part.line")
+    line = F.btrim("raw", F.lit(BLANKS))
     return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
                         F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+            .where(F.char_length(line) >= MIN_CHARS)
             .select("doc_key", F.struct(F.col("doc_id").isNull().alias("no_id"),
                                         F.col("doc_id").cast("long").alias("doc_id"),
-                                        F.col("at").alias("line")).alias("place"),
-                    F.struct(F.regexp_replace("raw", rf"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
-                             .alias("line")).alias("part"))
-            .where(F.char_length(line) >= MIN_CHARS)
-            .select("doc_key", "place", F.xxhash64(line).alias("hash"), line.alias("line")))
+                                        F.col("at").alias("line")).alias("place"), line.alias("line"))
+            .withColumn("hash", F.xxhash64("line")))
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
-    line, chars, part = F.col("line"), F.col("chars"), F.col("part")
-    # A line whose length starts a new cut may have a partner one shorter, cut the old way.
-    shorter = F.when((chars % (PARTS * STEP) == 0) & (part > STEP), part - STEP)
+    line, chars = F.col("line"), F.col("chars")
     return (_lines(docs).withColumn("chars", F.char_length("line"))
-            .withColumn("part", _part(F.col("chars")))
             .select("doc_key", "place", "hash",
-                    *[_context(line, chars, part, k).alias(f"context{k}") for k in range(PARTS)],
-                    *[F.when(shorter.isNotNull(), _context(line, chars, shorter, k))
-                      .alias(f"context{PARTS + k}") for k in range(PARTS)]))
+                    *[F.when(size.isNotNull(), _context(line, chars, size, F.lit(k), PARTS))
+                      .alias(f"context{i * PARTS + k}")
+                      for i, size in enumerate(_part_sizes(chars, PARTS, STEP)) for k in range(PARTS)]))
+
+
+def _shared(contexts: DataFrame) -> DataFrame:
+    """The rows of ``contexts(hash, context)`` whose context two or more lines have."""
+    shared = (contexts.groupBy("context").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+              .where("low != high").select("context"))
+    return contexts.join(shared, "context")
 
 
 def deletion_variants(text: str, first: int, last: int) -> tuple[np.ndarray, np.uint64]:
@@ -89,12 +96,10 @@ def _variants(candidates: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for line_hash, text, contexts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for line_hash, text, sizes, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 keys, kinds = [], []
-                for context in sorted(set(contexts)):
-                    k, size = context % PARTS, len(text) // (PARTS * STEP) * STEP
-                    size -= STEP * (context >= PARTS)
-                    first, last = k * size, len(text) - (PARTS - 1 - k) * size
+                for size, k in zip(sizes, parts, strict=True):
+                    first, last = k * size, len(text) - (FINE_PARTS - 1 - k) * size
                     found, whole = deletion_variants(text, first, last)
                     with np.errstate(over="ignore"):
                         placed = (found ^ (found >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -106,7 +111,7 @@ def _variants(candidates: DataFrame) -> DataFrame:
                     [pa.array(key), pa.array(np.concatenate(kinds)),
                      pa.array(np.full(len(key), line_hash, np.int64))], names=["key", "kind", "hash"])
 
-    return candidates.select("hash", "line", "contexts").mapInArrow(
+    return candidates.select("hash", "line", "cuts.size", "cuts.k").mapInArrow(
         run, "key long, kind tinyint, hash long")
 
 
@@ -115,22 +120,22 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     ``distinct`` has the line hashes of ``docs`` with their first place and contexts.
     """
-    contexts = F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"context{k}").alias("context"))
-                         for k in range(2 * PARTS)])
-    keyed = (distinct.select("hash", F.explode(contexts).alias("c")).select("hash", "c.*")
-             .where("context is not null"))
-    shared = (keyed.groupBy("context").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-              .where("low != high").select("context"))
-    candidates = stored(keyed.join(shared, "context").groupBy("hash")
-                        .agg(F.collect_set("k").alias("contexts"))
-                        .join(distinct.select("hash", "first"), "hash"), "line-candidates")
-    texts = stored(_lines(docs).select("hash", "line")
-                   .join(bounded_broadcast(candidates.select("hash")), "hash", "left_semi")
+    columns = F.array(*[f"context{k}" for k in range(2 * PARTS)])
+    alike = stored(_shared(distinct.select("hash", F.explode(columns).alias("context"))
+                           .where("context is not null")).select("hash").distinct(), "alike-lines")
+    texts = stored(_lines(docs).select("hash", "line").join(bounded_broadcast(alike), "hash", "left_semi")
                    .groupBy("hash").agg(F.min("line").alias("line")), "line-texts")
 
-    places = candidates.select("hash", "first")
-    variants = _variants(texts.join(candidates, "hash")).join(places, "hash").withColumn(
-        "indel", F.col("kind") > 0)
+    chars = F.char_length("line")
+    cuts = (texts.select("hash", "line", F.explode(F.array(*_part_sizes(chars, FINE_PARTS, FINE_STEP)))
+                         .alias("size")).where("size is not null")
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(FINE_PARTS - 1))).alias("k"))
+            .select("hash", F.struct("size", "k").alias("cut"),
+                    _context(F.col("line"), chars, F.col("size"), F.col("k"), FINE_PARTS).alias("context")))
+    candidates = stored(_shared(cuts).groupBy("hash").agg(F.collect_set("cut").alias("cuts"))
+                        .join(texts, "hash"), "line-candidates")
+    variants = (_variants(candidates).join(distinct.select("hash", "first"), "hash")
+                .withColumn("indel", F.col("kind") > 0))
     this = F.struct("first", "hash")
     groups = (variants.groupBy("key", "indel")
               .agg(F.min(F.when(F.col("kind") < 2, this)).alias("variant"),
@@ -178,8 +183,8 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def _own_lines(text: Column) -> Column:
-    return F.exists(F.split(text, "\n"), lambda line: F.char_length(
-        F.regexp_replace(line, rf"^{WHITE_SPACE}|{WHITE_SPACE}$", "")) >= MIN_CHARS)
+    return F.exists(F.split(text, "\n"),
+                    lambda line: F.char_length(F.btrim(line, F.lit(BLANKS))) >= MIN_CHARS)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
     lines = F.split("doc.text", "\n")
     return (docs.select(F.struct("*").alias("doc"))
             .withColumn("doc_key", F.xxhash64("doc.doc_id", "doc.text"))
-            .join(bounded_broadcast(removed, 100_000), "doc_key", "left")
+            .join(removed, "doc_key", "left")
             .withColumn("text", F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(
                 F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("removed", i)), "\n")))
             .select("doc", "text", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),

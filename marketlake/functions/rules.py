@@ -34,7 +34,7 @@ def fill_default(c: Column | str, value: str) -> Column:
 
 def format_timestamp(c: Column | str) -> Column:
     """A zone-free timestamp as 'yyyy-MM-dd HH:mm:ss' text (NULL stays NULL)."""
-    return F.date_format(col_(c), TIMESTAMP_FORMAT)
+    return F.substring(col_(c).cast("string"), 1, 19)
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -83,7 +83,7 @@ def order_status_as_of(as_of: dt.datetime = DEFAULT_AS_OF,
 
     Milestones are not assumed to be in order, so each is tested on its own.
     """
-    moment = F.lit(as_of).cast("timestamp_ntz")
+    moment = F.lit(str(as_of)).cast("timestamp_ntz")
     return (F.when(F.col(delivered) > moment, F.lit(PROCESSING))
             .when(F.col(delivered).isNotNull(), F.lit(DELIVERED))
             .when(F.col(carrier).isNotNull(), F.lit(SHIPPED))

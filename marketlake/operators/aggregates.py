@@ -20,7 +20,7 @@ def mark_value(df: DataFrame, column: str = "order_purchase_timestamp"):
 
 def after_mark(df: DataFrame, mark, column: str = "order_purchase_timestamp") -> DataFrame:
     """Rows strictly after the mark; ties and NULL times are left out. A NULL mark
-    (empty target) selects every row."""
+    (empty target) selects every row. The mark is compared as written, in no time zone."""
     if mark is None:
         return df
-    return df.filter(F.col(column) > F.lit(mark).cast(df.schema[column].dataType))
+    return df.filter(F.col(column) > F.lit(str(mark)).cast(df.schema[column].dataType))

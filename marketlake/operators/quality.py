@@ -22,8 +22,11 @@ def too_wide(c: Column, width: int) -> Column:
 
 
 def bad_money(c: Column) -> Column:
-    """A non-NULL amount that is not representable as decimal(10,5)."""
-    return c.isNotNull() & c.try_cast(MONEY_TYPE).isNull()
+    """A non-NULL amount that is not representable as decimal(10,5): too large, or with more
+    than five decimals (the binary noise of a stored double aside)."""
+    money = c.try_cast(MONEY_TYPE)
+    lost = F.abs(c.try_cast("decimal(38,18)") - money) > F.lit("0.000000001").cast("decimal(10,9)")
+    return c.isNotNull() & (money.isNull() | F.coalesce(lost, F.lit(False)))
 
 
 def _unpivot(df: DataFrame, table: str, names: list[str], value: str,

@@ -58,9 +58,9 @@ def top_cities(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def top_sellers(fact: DataFrame, k: int = 10) -> DataFrame:
     """Sellers by revenue, with their state, lines and orders."""
-    g = (fact.groupBy("seller_id")
-         .agg(F.max("seller_state").alias("seller_state"),
-              F.sum("price").alias("revenue"),
+    # A seller has one state; as a grouping key it needs no aggregation of text.
+    g = (fact.groupBy("seller_id", "seller_state")
+         .agg(F.sum("price").alias("revenue"),
               F.count(F.lit(1)).alias("items"),
               F.count_distinct("order_id").alias("orders")))
     order = [F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()]
@@ -250,21 +250,23 @@ def late_delivery_rate(orders: DataFrame) -> DataFrame:
 
 def seller_delivery_performance(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """Seller scorecard: per seller, its delivered orders, their mean calendar days
-    from purchase to delivery, and how many arrived after the estimate.
+    from purchase to delivery, and how many arrived after the estimate. Orders without an
+    estimate are left out, as in the late-delivery rate.
 
     An order counts once per seller however many of the seller's lines it holds:
     (seller, order) pairs are made distinct first, then joined to the delivered
     orders on order_id and grouped by seller with partial aggregation.
     """
     pairs = fact.select("seller_id", "order_id").distinct()
-    d = delivered_orders(orders).select(
+    estimated = orders.filter(F.col("order_estimated_delivery_date").isNotNull())
+    d = delivered_orders(estimated).select(
         "order_id", "days",
         (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
         .alias("late"))
     g = (pairs.join(d, "order_id")
          .groupBy("seller_id")
          .agg(F.count(F.lit(1)).alias("delivered_orders"), F.avg("days").alias("mean_days"),
-              F.count_if(F.coalesce("late", F.lit(False))).alias("late_orders")))
+              F.count_if("late").alias("late_orders")))
     return g.withColumn("late_share",
                         F.col("late_orders").cast("double") / F.col("delivered_orders"))
 
@@ -546,10 +548,11 @@ d AS (
   SELECT order_id,
          date_diff('day', CAST(order_purchase_timestamp AS DATE),
                    CAST(order_delivered_customer_date AS DATE)) AS days,
-         coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS late
+         order_delivered_customer_date > order_estimated_delivery_date AS late
   FROM mp_orders
   WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
-    AND order_delivered_customer_date IS NOT NULL)
+    AND order_delivered_customer_date IS NOT NULL
+    AND order_estimated_delivery_date IS NOT NULL)
 SELECT seller_id, count(*) AS delivered_orders, avg(days) AS mean_days,
        count(*) FILTER (WHERE late) AS late_orders,
        CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share

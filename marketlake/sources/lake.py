@@ -112,6 +112,10 @@ class Lake:
             raise KeyError(f"table {table} has no property {key}")
         return value
 
+    def drop(self, table: str) -> None:
+        """Take the table out of the catalog; its files stay where they are."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+
     # -- reads --------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
@@ -216,7 +220,8 @@ class Lake:
         path = self._snapshot_path(table, tag)
         (df.hint("rebalance", column).write.format(self.format).mode("errorifexists")
          .partitionBy(column).save(path))
-        files = self.spark.read.format(self.format).load(path).inputFiles()
+        # With the schema given, a folder without files is an empty table, not an error.
+        files = self.spark.read.schema(df.schema).format(self.format).load(path).inputFiles()
         written = sorted({f.split(f"/{column}=", 1)[1].split("/", 1)[0] for f in files})
         existing = self.partition_values(table)
         name = self.qualified(table)

@@ -381,3 +381,77 @@ def test_replay_on_bucketed_table_matches_plain(spark, tmp_path):
     cols = model.CUSTOMERS.column_names
     assert sorted_rows(parted.read("customers").select(*cols)) == \
         sorted_rows(plain.read("customers").select(*cols))
+
+
+def test_source_that_grew_after_a_stop_loses_no_order(spark, lake, order_source):
+    orders, items, pays = order_source
+    seed_orders_lake(lake, orders, items, pays, ["o1", "o2"])
+    original_append = lake.append
+    lake.append = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError):
+        refresh.refresh_orders(lake, orders, items, pays)
+    lake.append = original_append
+    # n5 was bought before n3, which the stopped run had staged, and arrives after the stop.
+    grown = orders.unionByName(orders_df(spark, [("n5", TS(2023, 1, 1, 10, 0, 30))]))
+    out = refresh.refresh_orders(lake, grown, items, pays)
+    assert sorted(r.order_id for r in out["orders"].collect()) == ["n3", "n5", "o1", "o2"]
+
+
+def test_lake_reloaded_to_an_earlier_state_gets_every_new_order(spark, lake, order_source):
+    orders, items, pays = order_source
+    seed_orders_lake(lake, orders, items, pays, ["o1", "o2"])
+    refresh.refresh_orders(lake, orders, items, pays)
+    seed_orders_lake(lake, orders, items, pays, ["o1", "o2"])
+    grown = orders.unionByName(orders_df(spark, [("n5", TS(2023, 1, 2)), ("n6", TS(2023, 1, 3))]))
+    out = refresh.refresh_orders(lake, grown, items, pays)
+    assert sorted(r.order_id for r in out["orders"].collect()) == ["n3", "n5", "n6", "o1", "o2"]
+
+
+def test_streams_survive_batches_with_nothing_new_and_new_checkpoints(spark, tmp_path, order_source):
+    from marketlake.sources.lake import Lake
+    orders = order_source[0]
+    lake = Lake(spark, str(tmp_path / "lake"), "stream_again")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lake.overwrite("orders", orders.limit(0).withColumn(refresh.LOAD_BATCH, F.lit("initial")),
+                   partition_by=[refresh.LOAD_BATCH])
+    write_file(orders.filter("order_id like 'o%'"), landing / "a.parquet")
+    for n in range(2):  # the second checkpoint starts with known orders only
+        out = streams.stream_append_orders(spark, lake, str(landing), str(tmp_path / f"orders{n}"))
+        assert out.count() == 2
+    write_file(orders.filter("order_id like 'n%'"), landing / "b.parquet")
+    out = streams.stream_append_orders(spark, lake, str(landing), str(tmp_path / "orders2"))
+    assert sorted(r.order_id for r in out.collect()) == ["n1", "n2", "n3", "n4", "o1", "o2"]
+
+    customers = spark.createDataFrame([("a", "ua", 1, "x", "S1")], model.CUSTOMERS.schema)
+    refresh.write_bucketed_customers(lake, "customers", customers, buckets=4)
+    feed = spark.createDataFrame([("a", "ua", 5, "new", "S1", TS(2023, 11, 1))], model.CUSTOMER_FEED.schema)
+    for _ in range(2):
+        streams.apply_newer_versions(lake, "customers", feed)
+    assert [r.customer_city for r in lake.read("customers").collect()] == ["new"]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo", "America/New_York"])
+def test_order_times_have_no_time_zone(spark, zone):
+    from marketlake.functions import rules
+    from marketlake.operators.aggregates import after_mark
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # 02:30 on that day does not exist in New York.
+        rows = orders_df(spark, [("a", TS(2022, 3, 13, 2, 30)), ("b", TS(2022, 3, 13, 4))])
+        assert [r.order_id for r in after_mark(rows, TS(2022, 3, 13, 3)).collect()] == ["b"]
+        text = rules.format_timestamp("order_purchase_timestamp")
+        same = rules.parse_timestamp(text) == F.col("order_purchase_timestamp")
+        assert [tuple(r) for r in rows.select(text, same).collect()] == [
+            ("2022-03-13 02:30:00", True), ("2022-03-13 04:00:00", True)]
+        status = rules.order_status_as_of(TS(2022, 3, 13, 3), "order_purchase_timestamp")
+        assert [r[0] for r in rows.select(status).collect()] == ["delivered", "processing"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_money_with_too_many_decimals_is_out_of_bounds(spark):
+    from marketlake.operators.quality import bad_money
+    rows = spark.createDataFrame([("1.12345",), ("1.123456",), ("123456.0",), (None,)], "v string")
+    assert [r[0] for r in rows.select(bad_money(F.col("v"))).collect()] == [False, True, True, False]

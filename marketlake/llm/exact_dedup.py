@@ -56,8 +56,11 @@ def group_equal_texts(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFr
         F.lit(True).alias("kept"), "text_sha256")
 
     hits = tested.where("hit")
-    groups = hits.groupBy("text_sha256").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that the join below shares no exchange with the grouping and Spark
+    # can split a text that very many rows have.
+    groups = stored(hits.groupBy("text_sha256").agg(
+        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")),
+        "repeated-texts")
     repeated = hits.join(groups, "text_sha256").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")

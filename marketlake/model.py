@@ -79,6 +79,7 @@ def spark_type(name: str) -> T.DataType:
         "date": T.DateType(),
         "timestamp_ntz": T.TimestampNTZType(),
         "boolean": T.BooleanType(),
+        "binary": T.BinaryType(),
     }
     if name in simple:
         return simple[name]
@@ -245,8 +246,17 @@ LAKE_LOG = TableSpec(
 # Lake copy of orders as appended by earlier refreshes.
 LAKE_ORDERS = TableSpec("lake_orders", ORDERS.columns, source_file="lake_orders")
 
+# Spreadsheet exports of the source tables, one file in each row.
+WORKBOOKS = TableSpec(
+    "workbooks",
+    (_c("file_name", "string", True), _c("table_name", "string", True),
+     _c("content", "binary", True)),
+    source_file="workbooks",
+)
+
 EXTRA_TABLES: dict[str, TableSpec] = {
-    s.source_file: s for s in (CUSTOMER_FEED, LAKE_PRODUCT_FILES, LAKE_LOG, LAKE_ORDERS)
+    s.source_file: s
+    for s in (CUSTOMER_FEED, LAKE_PRODUCT_FILES, LAKE_LOG, LAKE_ORDERS, WORKBOOKS)
 }
 
 # The five foreign keys as (child table, child column, parent table, parent column).

@@ -11,12 +11,11 @@ they break. Text compares byte for byte and is never trimmed.
 ``ingest_workbooks`` does the same for raw spreadsheet workbooks, adding a rule that
 every cell converts to its column's type.
 
-Each table's rules are evaluated in one pass and the flagged rows are
-materialised once, so the accepted and the rejected writes read the same rows.
-Parent keys are read back from the accepted tables just written. Repeated keys and
-orphan foreign-key values are found from per-value aggregates and joined back as
-small sets, broadcast after a size check, so the rows of a table are not shuffled
-once per rule.
+Repeated keys and orphan foreign-key values are found from per-value aggregates,
+materialised once, and joined back as small sets, broadcast after a size check. The
+accepted and the rejected write therefore judge the rows alike, each row is written
+once, and the rows of a table are not shuffled once per rule. Parent keys are read back
+from the accepted tables just written.
 """
 
 from __future__ import annotations
@@ -32,6 +31,7 @@ from marketlake.operators.quality import duplicate_keys, orphans, too_wide
 from marketlake.operators.sampling import checkpointed
 from marketlake.sources.folder import SourceFolder
 from marketlake.sources.lake import Lake
+from marketlake.sources.workbooks import typed_rows
 
 QUARANTINE = "quarantine"
 CONFORMS = "_conforms"
@@ -59,7 +59,7 @@ def flag_rows(df: DataFrame, spec: model.TableSpec,
     flagged = df
     if spec.primary_key:
         keys = list(spec.primary_key)
-        dups = duplicate_keys(df, keys).select(*keys, F.lit(True).alias("__dup"))
+        dups = checkpointed(duplicate_keys(df, keys).select(*keys, F.lit(True).alias("__dup")))
         flagged = flagged.join(bounded_broadcast(dups), keys, "left")
         rules.append((F.coalesce(F.col("__dup"), F.lit(False)),
                       f"duplicate_key({','.join(keys)})"))
@@ -68,25 +68,32 @@ def flag_rows(df: DataFrame, spec: model.TableSpec,
         # distinct child values, so the child rows themselves are never shuffled here
         # when that set is small enough to broadcast.
         marker = f"__orphan{i}"
-        bad = orphans(df, col, parents[parent], pcol).select(
-            F.col(col).alias(f"__bad{i}"), F.lit(True).alias(marker))
+        bad = checkpointed(orphans(df, col, parents[parent], pcol).select(
+            F.col(col).alias(f"__bad{i}"), F.lit(True).alias(marker)))
         flagged = flagged.join(bounded_broadcast(bad), F.col(col) == F.col(f"__bad{i}"), "left")
         rules.append((F.col(marker).isNotNull(), f"foreign_key({col})"))
     return flagged.select(*spec.column_names, _first_rule(rules).alias("rule"))
 
 
-def ingest_all_checked(tables: dict[str, DataFrame], lake: Lake) -> DataFrame:
+def ingest_all_checked(tables: dict[str, DataFrame], lake: Lake,
+                       known: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load every table under its rules; returns rows_in, rows_loaded and
-    rows_rejected per table."""
+    rows_rejected per table.
+
+    Each table is read more than once, so it must give the same rows every time. A foreign
+    key may also name a parent in ``known``, the tables loaded before.
+    """
     accepted: dict[str, DataFrame] = {}
+    parents: dict[str, DataFrame] = {}
     rejected = []
     for name in LOAD_ORDER:
         spec = model.SOURCE_TABLES[name]
         extra = [CONFORMS] if CONFORMS in tables[name].columns else []
-        flagged = checkpointed(flag_rows(tables[name].select(*spec.column_names, *extra),
-                                         spec, accepted))
+        flagged = flag_rows(tables[name].select(*spec.column_names, *extra), spec, parents)
         lake.overwrite(name, flagged.filter(F.col("rule").isNull()).select(*spec.column_names))
-        accepted[name] = lake.read(name)
+        accepted[name] = parents[name] = lake.read(name)
+        if known:
+            parents[name] = accepted[name].unionByName(known[name])
         rejected.append(flagged.filter(F.col("rule").isNotNull()).select(
             F.lit(name).alias("table_name"), "rule",
             F.to_json(F.struct(*spec.column_names)).alias("row")))
@@ -103,16 +110,18 @@ def ingest_all_checked(tables: dict[str, DataFrame], lake: Lake) -> DataFrame:
                          "rows_loaded", "rows_rejected")
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, lake: Lake,
-                     patterns: dict[str, str] | None = None) -> DataFrame:
-    """Read each table's workbooks (``<table>-*.xlsx`` unless ``patterns`` says
-    otherwise) and load them under the table rules; rows whose cells do not convert
-    to the declared types are rejected with rule 'type'."""
-    from marketlake.sources.workbooks import read_workbooks
-    patterns = patterns or {name: f"{name}-*.xlsx" for name in model.SOURCE_TABLES}
-    tables = {name: read_workbooks(spark, folder, spec, patterns[name])
+def ingest_workbooks(workbooks: DataFrame, lake: Lake,
+                     known: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Load workbooks, rows of ``file_name, table_name, content``, under the table rules.
+
+    Rows with a cell that does not convert to its column's type are rejected with rule
+    'type'. A workbook is parsed once; its typed rows are kept in the checkpoint folder.
+    """
+    tables = {name: checkpointed(typed_rows(
+                  workbooks.where(F.col("table_name") == name).select(
+                      F.col("file_name").alias("path"), "content"), spec))
               for name, spec in model.SOURCE_TABLES.items()}
-    return ingest_all_checked(tables, lake)
+    return ingest_all_checked(tables, lake, known)
 
 
 def ingest_all_checked_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,6 +130,14 @@ def ingest_all_checked_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_all_checked({n: src.table(n) for n in model.SOURCE_TABLES}, lake)
 
 
+def ingest_workbooks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the spreadsheet exports. They hold only part of each table, so parents may also
+    be in the source tables."""
+    src = SourceFolder(spark, source_dir)
+    return ingest_workbooks(src.table("workbooks"), Lake.from_session(spark, "marketlake_workbooks"),
+                            {n: src.table(n) for n in model.SOURCE_TABLES})
+
+
 def _ingest_sql() -> str:
     """Check SQL (DuckDB): each table's accepted rows built parents first."""
     ctes, counts = [], []

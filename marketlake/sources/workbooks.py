@@ -1,9 +1,9 @@
 """Reading spreadsheet workbooks (.xlsx) into typed tables, many files in parallel.
 
 Each workbook holds one table on its first sheet, with a header row of column
-names. The files are read with Spark's ``binaryFile`` source; a workbook cannot
-be split, so each file is parsed by one task (``mapInPandas``), streaming the
-sheet XML and emitting rows in chunks. Cells come out as text, matched to the
+names. The files come from a table that holds them or from Spark's ``binaryFile``
+source; a workbook cannot be split, so each file is parsed by one task
+(``mapInPandas``), streaming the sheet XML and emitting rows in chunks. Cells come out as text, matched to the
 table's columns by header name: columns missing from a workbook are NULL, extra
 columns are ignored, and a skipped cell is NULL. Conversion to the declared types
 then happens in Spark expressions; a non-empty cell that does not convert marks
@@ -147,14 +147,13 @@ def _parse_files(columns: list[str]):
     return parse
 
 
-def read_workbook_text(spark: SparkSession, folder: str, columns: list[str],
-                       pattern: str = "*.xlsx") -> DataFrame:
-    """Every data row of the matching workbooks, cells as text by column name, with
-    the file (``_file``) and row number within it (``_row``)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .load(folder).select("path", "content"))
+def workbook_text(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Every data row of ``files(path, content)``, cells as text by column name, with the
+    file (``_file``) and row number within it (``_row``)."""
     schema = ", ".join(["_file string", "_row bigint"] + [f"`{c}` string" for c in columns])
-    return files.mapInPandas(_parse_files(columns), schema)
+    # Workbooks are small but slow to parse: deal them over all cores.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "path").mapInPandas(_parse_files(columns), schema)
 
 
 _SERIAL = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*$"
@@ -196,7 +195,14 @@ def conform_text(df: DataFrame, spec: model.TableSpec) -> DataFrame:
     return df.select(*cols, ok.alias("_conforms"), "_file", "_row")
 
 
+def typed_rows(files: DataFrame, spec: model.TableSpec) -> DataFrame:
+    """The workbooks ``files(path, content)`` as one typed table (see module doc)."""
+    return conform_text(workbook_text(files, spec.column_names), spec)
+
+
 def read_workbooks(spark: SparkSession, folder: str, spec: model.TableSpec,
                    pattern: str = "*.xlsx") -> DataFrame:
-    """The matching workbooks as one typed table (see module doc)."""
-    return conform_text(read_workbook_text(spark, folder, spec.column_names, pattern), spec)
+    """The folder's matching workbooks as one typed table."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .load(folder).select("path", "content"))
+    return typed_rows(files, spec)

@@ -1,11 +1,16 @@
-"""The workbook reader on a small hand-built workbook (made-up values)."""
+"""The workbook reader on a small hand-built workbook (made-up values) and on the exports."""
 
 import datetime as dt
 import zipfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketlake import model
-from marketlake.sources.workbooks import read_workbooks
+from marketlake.plans.ingest import ingest_workbooks
+from marketlake.sources.folder import SourceFolder
+from marketlake.sources.workbooks import read_workbooks, typed_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -59,3 +64,31 @@ def test_reads_first_sheet_by_header_name(spark, tmp_path):
     assert first.seller_id is None and first._conforms
     assert second.order_id == "o2" and second.order_item_id is None
     assert second.price is None and not second._conforms
+
+
+def _as_exported(df):
+    """An export has no cell for an empty text, so it comes back as NULL."""
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if t == "string" else F.col(c)
+                       for c, t in df.dtypes])
+
+
+@pytest.mark.parametrize("name", sorted(model.SOURCE_TABLES))
+def test_exports_hold_rows_of_their_table(spark, data_root, name):
+    src, spec = SourceFolder(spark, f"{data_root}/sf0.01"), model.SOURCE_TABLES[name]
+    files = src.table("workbooks").where(F.col("table_name") == name)
+    got = typed_rows(files.withColumnRenamed("file_name", "path"), spec).cache()
+    assert got.count() > 0 and got.where("NOT _conforms").count() == 0
+    assert got.select(*spec.column_names).exceptAll(_as_exported(src.table(name))).count() == 0
+
+
+def test_exports_load_under_the_table_rules(spark, data_root, lake):
+    src = SourceFolder(spark, f"{data_root}/sf0.001")
+    tables = {name: src.table(name) for name in model.SOURCE_TABLES}
+    report = {r.table_name: r for r in ingest_workbooks(src.table("workbooks"), lake, tables).collect()}
+    assert set(report) == set(tables)
+    for name, r in report.items():
+        assert r.rows_in == r.rows_loaded + r.rows_rejected and r.rows_loaded > 0
+        assert lake.read(name).count() == r.rows_loaded
+        assert lake.read(name).exceptAll(_as_exported(tables[name])).count() == 0
+    broken = {r.rule for r in lake.read("quarantine").select("rule").distinct().collect()}
+    assert "type" not in broken

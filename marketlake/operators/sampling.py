@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from marketlake.functions.rules import DEFAULT_SEED, seeded_hash
 from marketlake.operators.joins import bounded_broadcast
 
+# Keys that the cut-off of an ordered limit is taken from, about.
+CUTOFF_SAMPLE_ROWS = 10_000
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's shared checkpoint folder and cut its
@@ -15,9 +18,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def limit_rows(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """The first ``n`` rows in a total order (planned as a per-task top-n)."""
-    return df.orderBy(*order).limit(n)
+def limit_rows(df: DataFrame, n: int, key: str, sample_rows: int = CUTOFF_SAMPLE_ROWS) -> DataFrame:
+    """The first ``n`` rows by ``key``, NULLs first.
+
+    Every task would send its own first ``n`` rows to the final sort. Where the frame is much
+    larger than ``n``, rows beyond a cut-off taken from a sample of the keys are therefore
+    left out first. The sample only saves work: a cut-off that leaves fewer than ``n`` rows
+    is not used.
+    """
+    total = df.count()
+    if total > max(2 * n, sample_rows):
+        keys = sorted(row[0] for row in df.select(key).where(F.col(key).isNotNull())
+                      .sample(sample_rows / total, seed=DEFAULT_SEED).collect())
+        expected = n * sample_rows / total
+        place = int(expected + 4 * expected ** 0.5) + 1
+        if place < len(keys):
+            first = df.where(F.col(key).isNull() | (F.col(key) <= F.lit(keys[place])))
+            if first.count() >= n:
+                df = first
+    return df.orderBy(key).limit(n)
 
 
 def global_index(df: DataFrame, order: list[Column], name: str = "index") -> DataFrame:

@@ -15,7 +15,7 @@ PLACE_COLUMNS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
 
 def first_customers_by_id(customers: DataFrame, n: int = 100_000) -> DataFrame:
     """The ``n`` customer records with the smallest customer_id (byte order)."""
-    return limit_rows(customers, n, [F.col("customer_id").asc()])
+    return limit_rows(customers, n, "customer_id")
 
 
 def surrogate_keys(customers: DataFrame, seed: int = rules.DEFAULT_SEED) -> DataFrame:

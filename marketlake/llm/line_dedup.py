@@ -182,9 +182,8 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
-def _own_lines(text: Column) -> Column:
-    return F.exists(F.split(text, "\n"),
-                    lambda line: F.char_length(F.btrim(line, F.lit(BLANKS))) >= MIN_CHARS)
+def _has_lines(text: Column) -> Column:
+    return F.btrim(text, F.lit(BLANKS)) != ""
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -192,11 +191,11 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller doc_id (null last), then a smaller line number. Lines are
     compared without the white space around them; those under ``MIN_CHARS`` characters
-    stay. A document goes when it loses all of its longer lines. Rows that repeat an id
+    stay. A document goes when only blank lines are left of it. Rows that repeat an id
     and a text stand at the same place and are treated alike; null and empty texts stay.
     """
     return (_without_repeats(docs)
-            .where((F.size("removed") == 0) | _own_lines(F.col("text")))
+            .where((F.size("removed") == 0) | _has_lines(F.col("text")))
             .select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*"))
 
 

@@ -93,6 +93,13 @@ def test_repeated_lines(docs):
     assert got == {at for at, line in placed if any(before < at and one_edit(line, other) for before, other in placed)}
 
 
+def test_documents_with_short_lines_of_their_own_stay(docs):
+    notice = "This long notice stands in every one of the texts."
+    rows = [(1, notice), (2, f"{notice}\nA short line."), (3, f"{notice}\n \n"), (4, notice)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs(rows)).collect()}
+    assert got == {1: notice, 2: "A short line."}
+
+
 def test_simhash_fingerprints_and_pairs(spark, texts):
     for text in texts:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))

@@ -1,5 +1,8 @@
 """Removing lines that repeat an earlier line, exactly or with one character changed.
 
+Exact repeats are found by the lines' hashes, whatever their length. Longer lines are also
+compared with those one edit away.
+
 Two lines are one edit apart (a character changed, added or missing) exactly when
 deleting at most one character from each makes them equal. So every line's deletion
 variants are hashed, lines that share a variant are joined, their edit distance is
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import stored, table
 from marketlake.operators.joins import bounded_broadcast
 
-# Shorter lines are too common to tell whether they were copied; they always stay.
+# One edit can make another word or number of a shorter line; only its exact repeats go.
 MIN_CHARS = 32
 # Number of parts, and the number of characters that their length is a multiple of, so
 # that lines of nearly equal length are cut alike.
@@ -46,11 +49,11 @@ def _context(line: Column, chars: Column, size: Column, k: Column, parts: int) -
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines to judge, with their place, hash and text, per document."""
+    """The lines that are not blank, with their place, hash and text, per document."""
     line = F.btrim("raw", F.lit(BLANKS))
     return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
                         F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-            .where(F.char_length(line) >= MIN_CHARS)
+            .where(line != "")
             .select("doc_key", F.struct(F.col("doc_id").isNull().alias("no_id"),
                                         F.col("doc_id").cast("long").alias("doc_id"),
                                         F.col("at").alias("line")).alias("place"), line.alias("line"))
@@ -58,11 +61,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
+    """The lines with their contexts, which are null for lines under ``MIN_CHARS``."""
     line, chars = F.col("line"), F.col("chars")
     return (_lines(docs).withColumn("chars", F.char_length("line"))
             .select("doc_key", "place", "hash",
-                    *[F.when(size.isNotNull(), _context(line, chars, size, F.lit(k), PARTS))
-                      .alias(f"context{i * PARTS + k}")
+                    *[F.when((chars >= MIN_CHARS) & size.isNotNull(),
+                             _context(line, chars, size, F.lit(k), PARTS)).alias(f"context{i * PARTS + k}")
                       for i, size in enumerate(_part_sizes(chars, PARTS, STEP)) for k in range(PARTS)]))
 
 
@@ -123,7 +127,8 @@ def near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     columns = F.array(*[f"context{k}" for k in range(2 * PARTS)])
     alike = stored(_shared(distinct.select("hash", F.explode(columns).alias("context"))
                            .where("context is not null")).select("hash").distinct(), "alike-lines")
-    texts = stored(_lines(docs).select("hash", "line").join(bounded_broadcast(alike), "hash", "left_semi")
+    texts = stored(_lines(docs).where(F.char_length("line") >= MIN_CHARS)
+                   .select("hash", "line").join(bounded_broadcast(alike), "hash", "left_semi")
                    .groupBy("hash").agg(F.min("line").alias("line")), "line-texts")
 
     chars = F.char_length("line")
@@ -191,8 +196,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller doc_id (null last), then a smaller line number. Lines are
     compared without the white space around them; those under ``MIN_CHARS`` characters
-    stay. A document goes when only blank lines are left of it. Rows that repeat an id
-    and a text stand at the same place and are treated alike; null and empty texts stay.
+    go only if they are equal to an earlier one. A document goes when only blank lines are
+    left of it. Rows that repeat an id and a text stand at the same place and are treated
+    alike; null and empty texts stay.
     """
     return (_without_repeats(docs)
             .where((F.size("removed") == 0) | _has_lines(F.col("text")))

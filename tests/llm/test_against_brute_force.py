@@ -76,21 +76,23 @@ def test_repeated_lines(docs):
         return max(len(a), len(b)) - start - end <= 1
 
     rnd = random.Random(3)
-    base = ["".join(rnd.choice("abcdé 漢") for _ in range(n)) for n in (30, 31, 32, 33, 63, 64, 65, 96, 200) * 3]
+    base = ["".join(rnd.choice("abcdé 漢") for _ in range(n)) for n in (1, 5, 30, 31, 32, 33, 63, 64, 65, 96, 200) * 3]
     rows = []
     for i in range(120):
         lines = []
         for _ in range(3):
             line = rnd.choice(base)
             for _ in range(rnd.choice([0, 1, 1, 2])):
-                at, kind = rnd.randrange(len(line)), rnd.random()
+                at, kind = rnd.randrange(len(line) or 1), rnd.random()
                 line = line[:at] + ("" if kind < .33 else rnd.choice("abé")) + line[at + (kind < .66):]
             lines.append(line)
         rows.append((i, "\n".join(lines)))
-    placed = [((i, n), line.strip()) for i, t in rows for n, line in enumerate(t.split("\n")) if len(line.strip()) >= 32]
+    placed = [((i, n), line.strip()) for i, t in rows for n, line in enumerate(t.split("\n")) if line.strip()]
     got = {(r.doc_id, n) for r in line_dedup._without_repeats(docs(rows)).select("doc.doc_id", "removed").collect()
            for n in r.removed}
-    assert got == {at for at, line in placed if any(before < at and one_edit(line, other) for before, other in placed)}
+    assert got == {at for at, line in placed if any(
+        before < at and (line == other or min(len(line), len(other)) >= 32 and one_edit(line, other))
+        for before, other in placed)}
 
 
 def test_documents_with_short_lines_of_their_own_stay(docs):

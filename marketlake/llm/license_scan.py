@@ -1,7 +1,8 @@
 """Finding the licence of every file in a tree of sources.
 
 A notice, in a file's header or in a licence file, is compared with licence templates by
-the cosine of their TF-IDF vectors; word weights come from counts over all files. A file
+the cosine of their TF-IDF vectors; word weights come from counts over all files. A whole
+file is compared with whole licence texts in the same way. A file
 without a notice of its own has the licence of the nearest directory above it that holds
 a licence file.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import stored
-from marketlake.llm.license_templates import TEMPLATES
+from marketlake.llm.license_templates import LICENCE_TEXTS, TEMPLATES
 
 MIN_COSINE = 0.8
 # Share of a line's words that templates use, from which it may be part of a notice.
@@ -27,64 +28,80 @@ LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][\w.-]*)?$"
 
 WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|\d+(?:\.\d+)*")
 VOCABULARY = frozenset(w for _, text in TEMPLATES for w in WORD.findall(text.lower()))
+KNOWN_WORDS = VOCABULARY.union(w for _, text in LICENCE_TEXTS for w in WORD.findall(text.lower()))
 
 
 def document_counts(files: DataFrame) -> tuple[int, dict[str, int]]:
     """The number of files, and in how many each template word occurs. One small row per
     word reaches the Spark driver."""
-    used = F.array_intersect(F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"),
-                             F.array(*map(F.lit, sorted(VOCABULARY))))
+    words = F.array_distinct(F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"))
+    used = F.filter(words, lambda word: word.isin(sorted(KNOWN_WORDS)))
     rows = (files.select(F.explode(used).alias("word")).groupBy("word")
             .agg(F.count(F.lit(1)).alias("n")).collect())
     return files.count(), {row["word"]: row["n"] for row in rows}
 
 
 class Matcher:
-    """Matches notices to the templates by TF-IDF cosine."""
+    """Matches notices and whole texts to the templates by TF-IDF cosine."""
 
     def __init__(self, n_files: int, counts: dict[str, int]):
-        self.n_files, self.counts = n_files, counts
-        self.templates = [(name, self.vector(WORD.findall(text.lower()))) for name, text in TEMPLATES]
-
-    def vector(self, words: list[str]) -> dict[str, float]:
+        self.weights = {w: math.log((1 + n_files) / (1 + counts.get(w, 0))) + 1 for w in KNOWN_WORDS}
+        self.notices = self.by_word(TEMPLATES, whole=False)
+        self.texts = self.by_word(LICENCE_TEXTS, whole=True)
+
+    def by_word(self, templates: list[tuple[str, str]], whole: bool) -> dict[str, list[tuple[int, str, float]]]:
+        """Per word, the templates that use it: number, licence and the word's weight there."""
+        found = defaultdict(list)
+        for i, (name, text) in enumerate(templates):
+            for word, x in self.vector(WORD.findall(text.lower()), whole).items():
+                found[word].append((i, name, x))
+        return dict(found)
+
+    def vector(self, words: list[str], whole: bool) -> dict[str, float]:
         """Unit vector of the words. Words that no template uses weigh as if in one file of
-        a hundred, so that foreign text lowers the cosine."""
+        a hundred, so that foreign text lowers the cosine. In a whole text the number of
+        times counts by its logarithm, or all long texts would be alike in "the" and "of"."""
         rare = math.log(100)
-        weights = {w: n * (math.log((1 + self.n_files) / (1 + self.counts.get(w, 0))) + 1
-                           if w in VOCABULARY else rare) for w, n in Counter(words).items()}
+        weights = {w: (1 + math.log(n) if whole else n) * self.weights.get(w, rare) for w, n in Counter(words).items()}
         norm = math.sqrt(sum(x * x for x in weights.values()))
         return {w: x / norm for w, x in weights.items()}
 
     def best(self, text: str) -> tuple[float, str | None]:
-        """Highest cosine over the text's notices, and that template's licence (of equal
-        cosines the first by name)."""
+        """Highest cosine over the text and its notices, and that template's licence (of
+        equal cosines the first by name)."""
+        lines = [WORD.findall(line) for line in text.lower().split("\n")]
         found = (0.0, None)
-        for words in notices(text):
-            own = self.vector(words)
-            for name, template in self.templates:
-                cosine = sum(x * own.get(w, 0.0) for w, x in template.items())
+        for words, whole in [*((n, False) for n in notices(lines)), ([w for line in lines for w in line], True)]:
+            cosines = defaultdict(float)
+            templates = self.texts if whole else self.notices
+            for word, x in self.vector(words, whole).items():
+                for i, name, y in templates.get(word, ()):
+                    cosines[i, name] += x * y
+            for (_, name), cosine in cosines.items():
                 if (-cosine, name) < (-found[0], found[1] or ""):
                     found = (cosine, name)
         return found
 
 
-def notices(text: str) -> Iterator[list[str]]:
-    """Word lists of the runs of lines that read like a licence notice, and of each such
-    line alone."""
-    run: list[str] = []
-    lines = 0
-    for line in text.split("\n"):
-        words = WORD.findall(line.lower())
-        if words and sum(w in VOCABULARY for w in words) >= NOTICE_SHARE * len(words):
+def notices(lines: list[list[str]]) -> Iterator[list[str]]:
+    """Word lists of the runs of lines that read like a licence notice, of the paragraphs
+    in them, and of each such line alone."""
+    run: list[list[str]] = []
+    paragraph: list[list[str]] = []
+    for words in [*lines, [], [""]]:
+        like_notice = words and sum(w in VOCABULARY for w in words) >= NOTICE_SHARE * len(words)
+        if like_notice:
             yield words
-            run += words
-            lines += 1
-        elif words:
-            if lines > 1:
-                yield run
-            run, lines = [], 0
-    if lines > 1:
-        yield run
+            run.append(words)
+            paragraph.append(words)
+            continue
+        if len(paragraph) > 1:
+            yield [w for line in paragraph for w in line]
+        if words:
+            if len(run) > max(1, len(paragraph)):
+                yield [w for line in run for w in line]
+            run = []
+        paragraph = []
 
 
 def own_licences(files: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
 
-from marketlake.llm import (byte_bpe, exact_dedup, license_scan, line_dedup, mixing, quality_model,
-                            quality_rules, simhash, token_counts)
+from marketlake.llm import (byte_bpe, exact_dedup, license_scan, license_templates, line_dedup, mixing,
+                            quality_model, quality_rules, simhash, token_counts)
 from marketlake.llm.common import UPPER
 from marketlake.llm.safe_split import long_pieces, word_pieces
 
@@ -149,3 +150,41 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     got = {r.path: (r.licence, r.found_in) for r in license_scan.scan_licences(files).collect()}
     assert got["a/x.py"] == ("MIT", "") and got["a/b/c/y.py"] == ("Apache-2.0", "a/b")
     assert got["z.py"] == ("CC-BY-NC-4.0", "z.py")
+
+
+# The header of a file made up for the test.
+GNU_HEADER = """# Copyright (C) 2011 The authors of the example
+#
+# This program is free software{0} you can redistribute it and/or modify
+# it under the terms of the GNU {1} as published by
+# the Free Software Foundation{0} either version {2} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {1} for more details.
+#
+# You should have received a copy of the GNU {1}
+# along with this program.  If not, see <http://www.gnu.org/licenses/>.
+
+import os
+"""
+
+
+def test_licences_worded_alike_get_their_own_names():
+    matcher = license_scan.Matcher(1000, {"the": 900, "of": 900, "2": 300, "3": 200, "license": 100})
+    for name, version, spdx in [
+            ("General Public License", "2", "GPL-2.0"), ("General Public License", "3", "GPL-3.0"),
+            ("Lesser General Public License", "2.1", "LGPL-2.1"), ("Lesser General Public License", "3", "LGPL-3.0"),
+            ("Affero General Public License", "3", "AGPL-3.0")]:
+        for mark in ";:":
+            cosine, found = matcher.best(GNU_HEADER.format(mark, name, version))
+            assert found == spdx and cosine >= license_scan.MIN_COSINE
+    texts = [*license_templates.LICENCE_TEXTS,
+             *((spdx, text) for spdx, text in license_templates.TEMPLATES if spdx.startswith("BSD"))]
+    for spdx, text in texts:
+        for width in (72, 10_000):
+            own = "Copyright (c) 2011, the authors of the example\n\n" + "\n".join(textwrap.wrap(text, width))
+            cosine, found = matcher.best(own)
+            assert found == spdx and cosine >= license_scan.MIN_COSINE

@@ -1,6 +1,7 @@
 """Exact document dedup with a two-pass Bloom filter.
 
-The first pass sets the filter's bits for text hashes that may occur more than once.
+The first pass counts the rows per text hash, which shuffles a small key for nearly every
+row, and sets the filter's bits for hashes that may occur more than once.
 The second pass tests every row against the filter: only rows that hit a set bit are
 grouped by their text, and the rest pass straight through. The filter has a fixed
 number of bits, so it can be broadcast; when a corpus outgrows it, more rows take the

@@ -26,18 +26,25 @@ BLANK_LINE = r"^[\x20\x09-\x0D]*$"
 
 # Punctuation rules: lines of shouted or decorated words, of hardly any letters, and
 # long lines without a single sentence mark.
-DECORATED_WORD = r"(?:[#*$%&<>=~^_+!?]{2,})(?:[\x20\x09-\x0D]|$)"
+# (Each pattern takes a run of characters as a whole, so a long line takes no longer per character.)
+DECORATED_WORD = r"(?<![#*$%&<>=~^_+!?])[#*$%&<>=~^_+!?]{2,}+(?:[\x20\x09-\x0D]|$)"
 SENTENCE_MARK = r"[.!?,;:…。！，？।۔؟။]"
 LONG_LINE_WORDS = 40
 # Navigation rules: menus and breadcrumbs, links separated by a mark.
 SEPARATOR = r"(?:^|[\x20\x09])[|»›•·>/](?=[\x20\x09]|$)"
 # Boilerplate rules: one word said over and over, and phrases of notices and buttons, in lines short enough to be one.
-BOILERPLATE = (r"(?i)\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|cookie policy"
+BOILERPLATE = (r"(?iu)\b(?:all rights reserved|accept (?:all )?cookies|we use cookies|cookie policy"
                r"|privacy policy|terms of (?:use|service)|enable javascript|click here"
                r"|read more|sign (?:in|up)|log ?in|subscribe (?:now|to our)|add to cart"
-               r"|share (?:this|on)|skip to (?:main )?content|powered by)\b")
+               r"|share (?:this|on)|skip to (?:main )?content|powered by"
+               r"|alle rechte vorbehalten|cookies akzeptieren|datenschutzerklärung|nutzungsbedingungen"
+               r"|weiterlesen|hier klicken|jetzt anmelden|in den warenkorb|zum inhalt springen"
+               r"|tous droits réservés|accepter les cookies|politique de confidentialité"
+               r"|conditions d.utilisation|lire la suite|cliquez ici|se connecter|ajouter au panier"
+               r"|todos los derechos reservados|aceptar (?:las )?cookies|política de privacidad"
+               r"|términos de uso|leer más|haz clic aquí|iniciar sesión|añadir al carrito)(?!\p{L})")
 BOILERPLATE_MAX_WORDS = 25
-STUTTERED_WORD = r"(?<!\S)(\S+)(?=\s+\1(?!\S))"
+STUTTERED_WORD = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -127,8 +134,13 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with the failing lines taken out of their text."""
-    return (measured(docs).where("kept")
+    """The documents that pass, with the failing lines taken out of their text.
+
+    Repeated rows all stay or all go; an empty table gives none.
+    """
+    # Spark would move a filter on the verdict alone below the measures, and so compute them
+    # twice. It moves none that depends on a row's number.
+    return (measured(docs).withColumn("row", F.monotonically_increasing_id()).where("kept and row >= 0")
             .select(F.col("doc").withField("text", F.col("clean_text")).alias("doc")).select("doc.*"))
 
 

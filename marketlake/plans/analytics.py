@@ -132,14 +132,20 @@ def category_revenue_by_state(fact: DataFrame) -> DataFrame:
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """Card totals: orders, people (distinct customer_unique_id), sellers, lines,
-    revenue and freight."""
-    return fact.agg(
+    revenue and freight.
+
+    Each distinct count needs a copy of the rows. Lines are therefore summed per order, person
+    and seller first, which keeps the partitioning by order that the fact's join left.
+    """
+    grouped = fact.groupBy("order_id", "customer_unique_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+    return grouped.agg(
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_unique_id").alias("customers"),
         F.count_distinct("seller_id").alias("sellers"),
-        F.count(F.lit(1)).alias("items"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+        F.sum("revenue").cast("decimal(20,5)").alias("revenue"),
+        F.sum("freight").cast("decimal(20,5)").alias("freight"),
     )
 
 

@@ -239,6 +239,25 @@ class Lake:
         self.spark.sql(f"REFRESH TABLE {name}")
         return written
 
+    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows of with those rows, in place, by Spark's
+        dynamic partition overwrite. ``df`` must not read the table."""
+        rows = df.select(*self.read(table).columns).hint("rebalance", *self.partition_columns(table))
+        # Inserts into a catalog table take the mode from the session only.
+        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            rows.write.insertInto(self.qualified(table), overwrite=True)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+
+    def drop_partitions(self, table: str, column: str, values: list) -> None:
+        """Take partitions out of the table; their files stay where they are."""
+        for value in values:
+            text = "NULL" if value is None else _literal(str(value))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({_quote(column)} = {text})")
+
     def add_partition(self, table: str, df: DataFrame, value: str) -> bool:
         """Append ``df`` as a new partition ``value`` of a table partitioned by one
         string column. The rows are written to their own folder and then added to

@@ -383,6 +383,31 @@ def test_replay_on_bucketed_table_matches_plain(spark, tmp_path):
         sorted_rows(plain.read("customers").select(*cols))
 
 
+@pytest.mark.parametrize("stop_at, write", [(None, 0), ("overwrite", 3), ("overwrite", 5), ("append", 1)])
+def test_order_with_a_stale_lake_row_arrives_once(spark, lake, order_source, stop_at, write):
+    orders, items, pays = order_source
+    seed_orders_lake(lake, orders, items, pays, ["o1", "o2"])
+    lake.append("orders", orders_df(spark, [("n3", TS(2022, 12, 1))]))  # its purchase time changed since
+    if stop_at:
+        original, calls = getattr(lake, stop_at), []
+
+        def stopping(*args, **options):
+            calls.append(args[0])
+            if len(calls) == write:
+                raise RuntimeError("stopped")
+            return original(*args, **options)
+
+        setattr(lake, stop_at, stopping)
+        with pytest.raises(RuntimeError):
+            refresh.refresh_orders(lake, orders, items, pays)
+        setattr(lake, stop_at, original)
+    for _ in range(2):
+        out = refresh.refresh_orders(lake, orders, items, pays)
+        assert sorted((r.order_id, r.order_purchase_timestamp.year) for r in out["orders"].collect()) == [
+            ("n3", 2022), ("n3", 2023), ("o1", 2023), ("o2", 2023)]
+        assert out["order_items"].where("order_id = 'n3'").count() == 3
+
+
 def test_source_that_grew_after_a_stop_loses_no_order(spark, lake, order_source):
     orders, items, pays = order_source
     seed_orders_lake(lake, orders, items, pays, ["o1", "o2"])

@@ -9,8 +9,12 @@ from marketlake.llm.common import stored
 
 
 def _to_smallest(links: DataFrame, centre: str, other: str) -> DataFrame:
-    """Link every node ``other`` of a star, and its ``centre``, to the star's smallest node."""
-    smallest = links.groupBy(centre).agg(F.least(F.min(other), F.col(centre)).alias("root"))
+    """Link every node ``other`` of a star, and its ``centre``, to the star's smallest node.
+
+    The smallest nodes are written before they are joined, so that Spark can split the links of
+    a centre that very many nodes have.
+    """
+    smallest = stored(links.groupBy(centre).agg(F.least(F.min(other), F.col(centre)).alias("root")), "components")
     return links.join(smallest, centre)
 
 

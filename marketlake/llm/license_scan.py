@@ -26,7 +26,7 @@ MIN_COSINE = 0.8
 NOTICE_SHARE = 0.6
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][\w.-]*)?$"
 
-WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|\d+(?:\.\d+)*")
+WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 VOCABULARY = frozenset(w for _, text in TEMPLATES for w in WORD.findall(text.lower()))
 KNOWN_WORDS = VOCABULARY.union(w for _, text in LICENCE_TEXTS for w in WORD.findall(text.lower()))
 
@@ -34,7 +34,7 @@ KNOWN_WORDS = VOCABULARY.union(w for _, text in LICENCE_TEXTS for w in WORD.find
 def document_counts(files: DataFrame) -> tuple[int, dict[str, int]]:
     """The number of files, and in how many each template word occurs. One small row per
     word reaches the Spark driver."""
-    words = F.array_distinct(F.split(F.lower("text"), r"[^a-z0-9.-]+|[.-]+(?![a-z0-9])"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD.pattern), F.lit(0)))
     used = F.filter(words, lambda word: word.isin(sorted(KNOWN_WORDS)))
     rows = (files.select(F.explode(used).alias("word")).groupBy("word")
             .agg(F.count(F.lit(1)).alias("n")).collect())
@@ -143,10 +143,12 @@ def scan_licences(files: DataFrame) -> DataFrame:
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)),
                         lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
-    nearest = (own.select("directory").where("directory is not null").distinct()
+    # Written first, so that Spark can split the join below where a directory has very many files.
+    nearest = stored(own.select("directory").where("directory is not null").distinct()
                .select("directory", F.explode(F.array_distinct(above)).alias("above"))
                .join(granted, "above").groupBy("directory")
-               .agg(F.max(F.struct(F.length("above").alias("depth"), "above", "inherited")).alias("nearest")))
+               .agg(F.max(F.struct(F.length("above").alias("depth"), "above", "inherited")).alias("nearest")),
+                     "nearest-licences")
     return own.join(nearest, "directory", "left").select(
         "path", F.coalesce("licence", "nearest.inherited").alias("licence"), "cosine",
         F.when(F.col("licence").isNotNull(), F.col("path")).otherwise(F.col("nearest.above")).alias("found_in"))

@@ -1,7 +1,7 @@
 """A text-quality classifier learned from positive and unlabelled documents.
 
 Trusted good documents and plain unlabelled text are enough when the share of good text
-is known: the risk on negatives is the risk on unlabelled text less the part that
+can be estimated: the risk on negatives is the risk on unlabelled text less the part that
 positives contribute. That difference is kept from going below zero, where it would
 reward overfitting (the non-negative unbiased risk). The model is linear over measures of
 the whole text, so it is small enough to ship to every task.
@@ -83,22 +83,42 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.
     return scaled, float(weights[-1] - centre @ scaled)
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives in ``unlabelled``, from those two alone.
+
+    Above any score, unlabelled text holds at least its positives. So the share of unlabelled
+    text there, by the share of positives there, is no less than the prior, and comes near it
+    where hardly any negatives score as high. The smallest such ratio is taken, with a margin
+    for chance. Scores come from a model that was fitted on the other half of the rows.
+    """
+    if min(len(positive), len(unlabelled)) < 4:
+        return 0.5
+    weights, bias = fit(positive[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(x[1::2] @ weights + bias) for x in (positive, unlabelled))
+    good_above = 1 - np.arange(len(good)) / len(good)
+    mixed_above = 1 - np.searchsorted(mixed, good) / len(mixed)
+    margin = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + len(mixed) ** -0.5)
+    best = np.argmin((mixed_above + margin) / good_above)
+    return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def _sample(docs: DataFrame, ids: DataFrame) -> np.ndarray:
-    """Measures of at most ``SAMPLE_ROWS`` documents, those with the lowest id hashes."""
+def _sample(docs: DataFrame, ids: DataFrame, n: int) -> np.ndarray:
+    """Measures of at most ``n`` documents, those with the lowest id hashes. Of
+    documents that repeat an id, those beyond twice that number are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 rows = pa.array(list(_measured(batch.column("text"))), pa.list_(pa.float32()))
                 yield pa.RecordBatch.from_arrays([rows], names=["measures"])
 
-    chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     texts = (docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
              .mapInArrow(run, "measures array<float>"))
-    rows = texts.limit(2 * SAMPLE_ROWS).toArrow().column("measures").to_pylist()
+    rows = texts.limit(2 * n).toArrow().column("measures").to_pylist()
     return np.array(rows, np.float64).reshape(-1, N_MEASURES)
 
 
@@ -106,21 +126,21 @@ def fold(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: ``held_out``, ``score`` (0 to 1, higher is better)
     and ``predicted``.
 
-    Learns from ``labels(doc_id, quality)`` outside the held-out fold. Positives are the ids
-    whose labels are all 1; the prior is their share of the labelled ids. Null ids are
-    never learned from, and an empty text is scored as a text without any measures.
+    Learns from ``labels(doc_id, quality)`` outside the held-out fold, from at most
+    ``sample_rows`` positives and as many unlabelled documents. Positives are the ids whose labels
+    are all 1; no other label is used. Null ids are never learned from, and an empty text is
+    scored as a text without any measures. Repeated rows get a row each; an empty table gives none.
     """
     known = (labels.where((fold() != HELD_OUT_FOLD) & F.col("quality").isNotNull())
              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    share = known.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
-    prior = min(0.99, max(0.01, 0.5 if share is None else share))
     texts = docs.select("doc_id", "text")
-    weights, bias = fit(_sample(texts, known.where("quality = 1").select("doc_id")),
-                        _sample(texts, docs.where(fold() != HELD_OUT_FOLD).select("doc_id")), prior)
+    positive = _sample(texts, known.where("quality = 1").select("doc_id"), sample_rows)
+    unlabelled = _sample(texts, docs.where(fold() != HELD_OUT_FOLD).select("doc_id"), sample_rows)
+    weights, bias = fit(positive, unlabelled, estimate_prior(positive, unlabelled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -165,7 +165,8 @@ def near_duplicate_groups(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     grouped = (marks.join(joined, marks["fingerprint"] == joined["node"], "left")
                .select("fingerprint", "first_id",
                        F.coalesce("component", "fingerprint").alias("component")))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Written first, so that Spark can split the join where one component is very large.
+    smallest = stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-smallest")
     return stored(grouped.drop("first_id").join(smallest, "component"), "simhash-groups")
 
 
@@ -192,9 +193,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     key = [F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.text").alias("text_hash")]
     marked = stored(fingerprints(rows.select(*key, "doc.text"), shingle_words), "simhash")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
-    texts = (marked.join(near_duplicate_groups(marked, max_bits), "fingerprint")
-             .groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")))
-    first = texts.groupBy("component").agg(F.min(place).alias("first"))
+    texts = stored(marked.join(near_duplicate_groups(marked, max_bits), "fingerprint")
+                   .groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")), "simhash-texts")
+    first = stored(texts.groupBy("component").agg(F.min(place).alias("first")), "simhash-first")
     verdicts = stored(texts.join(first, "component").select(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "n",
         (place == F.col("first")).alias("stays")), "simhash-verdicts")

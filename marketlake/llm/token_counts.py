@@ -1,8 +1,9 @@
 """Token counts of whole texts, without keeping the tokens.
 
 Texts reach the tokenizer in Arrow batches that are regrouped by bytes, so a few long
-texts weigh as much as many short ones. Every text is split at safe boundaries, each
-distinct piece is encoded once per task and only its number of tokens is kept.
+texts weigh as much as many short ones. A text longer than a group is split at safe
+boundaries. The tokenizer gets each group's words in one call, those it has counted before
+left out, and only their numbers of tokens are kept.
 """
 
 from __future__ import annotations
@@ -38,15 +39,16 @@ def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
                           tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _balanced(texts: list[str], batch_bytes: int) -> Iterator[list[str]]:
-    """Runs of texts of about ``batch_bytes`` characters; a longer text comes in pieces."""
+def _balanced(texts: list[str], batch_bytes: int, splits: bool) -> Iterator[list[tuple[int, str]]]:
+    """Groups of about ``batch_bytes`` UTF-8 bytes of numbered texts; a longer text comes in parts."""
     group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= batch_bytes:
-            yield group
-            group, size = [], 0
+    for i, text in enumerate(texts):
+        for part in long_pieces(text, batch_bytes) if splits else [text]:
+            group.append((i, part))
+            size += len(part) if part.isascii() else len(part.encode())
+            if size >= batch_bytes:
+                yield group
+                group, size = [], 0
     if group:
         yield group
 
@@ -57,26 +59,23 @@ def count_batches(batches: Iterator[pa.RecordBatch], path: str, splits: bool,
     count = piece_counter(path)
     known: dict[str, int] = {}
 
-    def counted(group: list[str]) -> list[int]:
+    def counted(parts: list[str]) -> list[int]:
         if not splits:
-            return count(group)
-        totals = []
-        for text in group:
-            total = 0
-            for part in long_pieces(text, batch_bytes):
-                pieces = word_pieces(part)
-                new = [p for p in dict.fromkeys(pieces) if p not in known]
-                known.update(zip(new, count(new), strict=True))
-                total += sum(map(known.__getitem__, pieces))
-                if len(known) > KNOWN_PIECES:
-                    known.clear()
-            totals.append(total)
-        return totals
+            return count(parts)
+        if len(known) > KNOWN_PIECES:
+            known.clear()
+        words = [word_pieces(part) for part in parts]
+        new = list({word: None for part in words for word in part if word not in known})
+        known.update(zip(new, count(new), strict=True))
+        return [sum(map(known.__getitem__, part)) for part in words]
 
     for batch in batches:
         texts = batch.column("text").fill_null("")
         n_bytes = pa.compute.binary_length(texts).cast(pa.int64())
-        n_tokens = [n for group in _balanced(texts.to_pylist(), batch_bytes) for n in counted(group)]
+        n_tokens = [0] * len(batch)
+        for group in _balanced(texts.to_pylist(), batch_bytes, splits):
+            for (i, _), n in zip(group, counted([part for _, part in group]), strict=True):
+                n_tokens[i] += n
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), n_bytes, pa.array(n_tokens, pa.int64()),
              pa.array([n > limit for n in n_tokens], pa.bool_())],
@@ -91,7 +90,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT,
     ``tokenizer_path`` is a ``.json`` or ``.model`` file that every executor can open. No
     begin, end or padding tokens are added and nothing is truncated. A null or empty text
     has no tokens. Only byte-level tokenizers take split texts; for others the texts stay
-    whole.
+    whole. Repeated rows and ids get a row each; an empty table gives none.
     """
     splits = is_byte_level(tokenizer_path)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

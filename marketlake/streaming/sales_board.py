@@ -22,8 +22,12 @@ from marketlake.sources.lake import Lake
 from marketlake.streaming.refresh import _file_stream
 
 BOARD = "hour timestamp_ntz, orders bigint, revenue decimal(20,5)"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, in one database per partition instead of one for each of the join's four tables.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def hour_start(time: Column) -> Column:
@@ -49,12 +53,14 @@ def _added_up(rows: DataFrame, revenue: str) -> DataFrame:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A stream takes its state store from the session when it starts."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    before = {key: spark.conf.get(key) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stream_sales_by_hour(spark: SparkSession, lake: Lake, folder: str, checkpoint: str,

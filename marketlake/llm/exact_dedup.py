@@ -1,11 +1,13 @@
 """Exact document dedup with a two-pass Bloom filter.
 
 The first pass counts the rows per text hash, which shuffles a small key for nearly every
-row, and sets the filter's bits for hashes that may occur more than once.
-The second pass tests every row against the filter: only rows that hit a set bit are
-grouped by their text, and the rest pass straight through. The filter has a fixed
-number of bits, so it can be broadcast; when a corpus outgrows it, more rows take the
-grouped way, with the same results.
+row, and sets a filter bit for each hash that occurs more than once. The second pass tests
+every row against the filter: only rows that hit a set bit are grouped by their text, and the
+rest pass straight through.
+
+The filter grows with the number of repeated hashes, so about one unique row in ``BITS_PER_HASH``
+takes the grouped way. It is broadcast, so it stops growing at ``MAX_FILTER_BITS``; beyond that
+more rows are grouped, with the same results.
 """
 
 from __future__ import annotations
@@ -15,8 +17,9 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.common import lower_ascii, stored, table
 
-# 2**28 bits are 32 MB at most, in bitmaps of 4 KB.
-FILTER_BITS = 1 << 28
+BITS_PER_HASH = 16
+# 2**30 bits are 128 MB, in bitmaps of 4 KB.
+MIN_FILTER_BITS, MAX_FILTER_BITS = 1 << 15, 1 << 30
 
 
 def _bit_is_set(bitmap: Column, position: Column) -> Column:
@@ -24,30 +27,44 @@ def _bit_is_set(bitmap: Column, position: Column) -> Column:
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (position % 8).cast("int")) == 1
 
 
-def possibly_repeated(cells: DataFrame) -> DataFrame:
-    """The Bloom filter over the column ``cell``: bits of the cells that two or more
-    rows share, as bitmaps ``(bucket, bitmap)``. One hash function places each row."""
-    return (cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            .groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
+def filter_size(repeated_hashes: int) -> int:
+    """Bits of a filter for that many hashes: a power of two, within the bounds."""
+    wanted = 1 << (BITS_PER_HASH * repeated_hashes).bit_length()
+    return min(max(wanted, MIN_FILTER_BITS), MAX_FILTER_BITS)
+
+
+def _cell(bits: int) -> Column:
+    """The filter bit of a row's hash."""
+    return F.pmod("hash", F.lit(bits))
+
+
+def bloom_filter(repeated: DataFrame, bits: int) -> DataFrame:
+    """The Bloom filter over the column ``hash``, as bitmaps ``(bucket, bitmap)``. One hash
+    function places each row."""
+    return (repeated.select(_cell(bits).alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap")))
 
 
-def group_equal_texts(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+def group_equal_texts(docs: DataFrame, filter_bits: int | None = None) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: the row that stays of its equal texts.
 
     Texts are equal when identical after lower-casing A-Z; a null text counts as empty.
     Of equal texts the row with the largest ``doc_id`` stays; null ids come last, and of
     repeated rows with the same id exactly one stays. Returns ``doc_id, keep_id,
     group_size, kept, text_sha256``, one row per input row; an empty table gives none.
+    ``filter_bits`` sets the size of the filter, which otherwise follows the corpus.
     """
     digest = F.sha2(F.coalesce(lower_ascii(F.col("text")), F.lit("")), 256)
     rows = stored(docs.select("doc_id", digest.alias("text_sha256"))
                   .withColumn("row", F.monotonically_increasing_id()), "text-digests")
-    rows = rows.withColumn("cell", F.pmod(F.xxhash64("text_sha256"), F.lit(filter_bits)))
-    bloom = stored(possibly_repeated(rows), "bloom")
-
-    tested = (rows.withColumn("bucket", F.bitmap_bucket_number("cell"))
-              # filter_bits / 8 bytes at most
+    rows = rows.withColumn("hash", F.xxhash64("text_sha256"))
+    repeated_hashes = stored(rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                             .select("hash"), "repeated-hashes")
+    bits = filter_bits or filter_size(repeated_hashes.count())
+    bloom = stored(bloom_filter(repeated_hashes, bits), "bloom")
+
+    tested = (rows.withColumn("cell", _cell(bits)).withColumn("bucket", F.bitmap_bucket_number("cell"))
+              # MAX_FILTER_BITS / 8 bytes at most
               .join(F.broadcast(bloom), "bucket", "left")
               .withColumn("hit", F.coalesce(
                   _bit_is_set(F.col("bitmap"), F.bitmap_bit_position("cell")), F.lit(False)))

@@ -2,8 +2,9 @@
 
 Freight is learned by linear regression on the product's weight and size and the line's price.
 A line must not vouch for itself, so orders are split in folds by a hash of their id, and each
-fold is estimated by a model fitted on the others. A fit reads the lines once and brings only
-the sums of its features' products to the Spark driver.
+fold is estimated by a model fitted on the others. Lines meet their product's figures once, in a
+stored table that every fit reads. A fit brings only the sums of its features' products to the
+Spark driver.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import bounded_broadcast
+from marketlake.operators.sampling import checkpointed
 from marketlake.sources.folder import SourceFolder
 
 FOLDS = 3
@@ -48,9 +50,11 @@ def expected_freight(items: DataFrame, products: DataFrame, folds: int = FOLDS)
     figures = products.groupBy("product_id").agg(
         *[F.max(c).alias(c) for c in ("product_weight_g", *SIDES)])
     features = _features()
-    lines = (items.where("freight_value is not null").join(bounded_broadcast(figures), "product_id")
-             .select(*LINE_COLUMNS, F.pmod(F.xxhash64("order_id"), F.lit(folds)).alias("fold"),
-                     *[column.alias(name) for name, column in features.items()]))
+    # Each fit would otherwise join again, and send the products through the Spark driver again.
+    measured = checkpointed(items.where("freight_value is not null").select(*LINE_COLUMNS, "price")
+                            .join(bounded_broadcast(figures), "product_id"))
+    lines = measured.select(*LINE_COLUMNS, F.pmod(F.xxhash64("order_id"), F.lit(folds)).alias("fold"),
+                            *[column.alias(name) for name, column in features.items()])
     known = VectorAssembler(inputCols=list(features), outputCol="features").transform(
         lines.withColumn("label", F.col("freight_value").cast("double")))
     per_fold = {row["fold"]: row["count"] for row in lines.groupBy("fold").count().collect()}

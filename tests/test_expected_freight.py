@@ -1,12 +1,15 @@
 """Freight estimates: accuracy, and independence from the line's own order."""
 
+from decimal import Decimal
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake import model
 from marketlake.plans.expected_freight import expected_freight
 from marketlake.sources import SourceFolder
+from tests.test_plans import plan_text
 
 
 def test_estimates_beat_the_median(spark, data_root):
@@ -40,3 +43,14 @@ def test_odd_and_tiny_tables(spark, data_root):
     known = items.join(src.products(), "product_id", "left_semi").limit(1)
     assert expected_freight(known, src.products()).first()["expected_freight"] == 0
     assert expected_freight(items.limit(0), src.products()).count() == 0
+
+
+def test_lines_meet_their_products_once(spark):
+    """The join happens before the fits; neither they nor the result repeat it."""
+    products = spark.createDataFrame([(f"p{i}", None, 1, 1, 1, 100 * i, 10, 10, i) for i in range(1, 6)],
+                                     model.PRODUCTS.schema)
+    items = spark.createDataFrame([(f"o{i}", 1, f"p{i % 6}", "s", None, Decimal(i), Decimal(i % 6)) for i in range(60)],
+                                  model.ORDER_ITEMS.schema)
+    found = expected_freight(items, products)
+    assert "Join" not in plan_text(found)
+    assert found.count() == 50

@@ -383,6 +383,33 @@ def test_replay_on_bucketed_table_matches_plain(spark, tmp_path):
         sorted_rows(plain.read("customers").select(*cols))
 
 
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_replay_writes_a_day_only_the_customers_it_changes(spark, tmp_path, buckets):
+    from marketlake.sources.lake import Lake
+    # c5 is held twice; n1 comes with the feed. Both change on several days.
+    customers = spark.createDataFrame([(f"c{i}", f"u{i}", i, "x", "S1") for i in [*range(500), 5]],
+                                      model.CUSTOMERS.schema)
+    feed = spark.createDataFrame(
+        [row for day in range(1, 9) for row in (
+            (f"c{day}", "u", day, "y", "S2", TS(2023, 10, day)), ("c5", "u5", 10 * day, None, "S2", TS(2023, 10, day)),
+            ("n1", "v1", day, "z", "S3", TS(2023, 10, day, 7)))][:-1], model.CUSTOMER_FEED.schema)
+    once = Lake(spark, str(tmp_path / "once"), f"replay_once_{buckets}")
+    once.overwrite("customers", customers)
+    want = sorted_rows(refresh.refresh_customers(once, feed))
+    daily = Lake(spark, str(tmp_path / "daily"), f"replay_small_{buckets}")
+    if buckets:
+        refresh.write_bucketed_customers(daily, "customers", customers, buckets)
+    else:
+        daily.overwrite("customers", customers)
+    report = refresh.replay_customer_feed_daily(daily, feed).collect()
+    assert {(r.day.day, r.inserted, r.customers_after) for r in report} == \
+        {(day, int(day == 1), 502) for day in range(1, 9)}
+    assert sorted_rows(daily.read("customers").select(*model.CUSTOMERS.column_names)) == want
+    written = spark.read.option("recursiveFileLookup", "true").schema("customer_id string") \
+        .parquet(str(tmp_path / "daily")).count()
+    assert written < 3 * 500  # the first load, the last write, and little for each of the days
+
+
 @pytest.mark.parametrize("stop_at, write", [(None, 0), ("overwrite", 3), ("overwrite", 5), ("append", 1)])
 def test_order_with_a_stale_lake_row_arrives_once(spark, lake, order_source, stop_at, write):
     orders, items, pays = order_source

@@ -20,7 +20,7 @@ def seller_change_points(monthly: DataFrame) -> DataFrame:
     with one month or constant revenue have no row.
     """
     last = monthly.agg(F.max("month").alias("last"))
-    spans = monthly.groupBy("seller_id").agg(F.min("month").alias("first")).crossJoin(F.broadcast(last))
+    spans = monthly.groupBy("seller_id").agg(F.min("month").alias("first")).withColumn("last", last.scalar())
     months = spans.select("seller_id", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
     series = months.join(monthly, ["seller_id", "month"], "left").withColumn(
         "revenue", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)))

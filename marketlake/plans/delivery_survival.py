@@ -26,10 +26,10 @@ def delivery_survival(orders: DataFrame) -> DataFrame:
     bought, arrived = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     last_seen = orders.select(F.greatest(F.max(bought), F.max(arrived)).alias("last_seen"))
     watched = orders.where(bought.isNotNull() & ~F.coalesce(F.col("order_status").isin(NEVER_DELIVERED), F.lit(False)))
-    days = F.greatest(calendar_days_between(bought, F.coalesce(arrived, F.col("last_seen"))), F.lit(0))
+    days = F.greatest(calendar_days_between(bought, F.coalesce(arrived, last_seen.scalar())), F.lit(0))
     # One row per number of days, so the windows over all of them stay small.
-    per_day = (watched.crossJoin(F.broadcast(last_seen)).groupBy(days.cast("int").alias("days"))
-               .agg(F.count(F.lit(1)).alias("leaving"), F.count(arrived).alias("delivered")))
+    per_day = (watched.select(days.cast("int").alias("days"), arrived.alias("arrived")).groupBy("days")
+               .agg(F.count(F.lit(1)).alias("leaving"), F.count("arrived").alias("delivered")))
     later = Window.orderBy(F.desc("days"))
     at_risk = per_day.withColumn("at_risk", F.sum("leaving").over(later)).where("delivered > 0")
     return at_risk.select("days", "at_risk", "delivered", F.product(1 - F.col("delivered") / F.col("at_risk"))

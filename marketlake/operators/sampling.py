customer_value_scores: sort only the rows near the score limits

Symptom: each of the three scores shuffled and stored all people again, ids included, to read four values from the sorted order.
Evidence: on 0.04 GB the query wrote and read 90 MB of shuffle, 23 MB of it in the three global sorts; on a copy with 2.2 million orders they moved 226 of 889 MB.
Fix: approximate quantiles cut the values into ranges, exact counts tell which ranges hold the score limits, and only those rows, about 1.6 % of the people, are sorted. The scores stay exact, whatever the cuts.
Effect: at 1 GB of input CPU 284 -> 258 s, shuffle 0.89 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 164 -> 164 MB; at 6 GB of input CPU 591 -> 471 s, shuffle 5.35 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 283 -> 273 s, shuffle 0.89 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 164 -> 164 MB.

@@ -11,6 +11,11 @@ from marketlake.operators.joins import bounded_broadcast
 # Keys that the cut-off of an ordered limit is taken from, about.
 CUTOFF_SAMPLE_ROWS = 10_000
 
+# The cuts around a quantile lie this share of the rows away from it. They come from a sketch
+# that is off by about one in SKETCH_ACCURACY rows, so the quantile is between them.
+CUT_DISTANCE = 0.002
+SKETCH_ACCURACY = 1_000
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's shared checkpoint folder and cut its
@@ -59,6 +64,61 @@ def global_index(df: DataFrame, order: list[Column], name: str = "index") -> Dat
     return joined.select(*columns, (F.col("__offset") + F.col("__local")).alias(name))
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], parts: int) -> dict[str, list[str | None]]:
+    """Per column, the values that end the first ``parts - 1`` of ``parts`` equal shares of the
+    rows in its order, as text: of ``n`` rows those at places ``ceil(k * n / parts)``. NULLs come
+    first; a frame without rows has no values. The columns are numbers, dates or times.
+
+    Only rows near these places are sorted. Approximate quantiles cut the values into ranges,
+    and exact row counts tell which ranges hold the places. Values equal to a cut are a range of
+    their own, so frequent values need no sort. The cuts only save work: any cuts give the same
+    result.
+    """
+    shares = [k / parts + side for k in range(1, parts) for side in (-CUT_DISTANCE, CUT_DISTANCE)]
+    sketches = df.agg(*[F.percentile_approx(c, shares, SKETCH_ACCURACY).cast("array<string>").alias(c)
+                        for c in columns]).first()
+    cuts = {c: list(dict.fromkeys(sketches[c] or [])) for c in columns}
+    ranges = {c: _range_number(df, c, cuts[c]) for c in columns}
+    counts = (df.select(*[ranges[c].alias(c) for c in columns]).groupingSets([[c] for c in columns], *columns)
+              .agg(F.count(F.lit(1)).alias("__rows")).collect())
+    return {c: _quantiles(df, c, parts, cuts[c], ranges[c],
+                          sorted((r[c], r["__rows"]) for r in counts if r[c] is not None)) for c in columns}
+
+
+def _range_number(df: DataFrame, column: str, cuts: list[str]) -> Column:
+    """-1 for NULL, ``2 * i + 1`` for values equal to cut ``i`` of the ascending ``cuts``, and
+    the even numbers between for the values between cuts."""
+    value, kind = F.col(column), df.schema[column].dataType
+    number = F.when(value.isNull(), -1)
+    for i, cut in enumerate(cuts):
+        limit = F.lit(cut).cast(kind)
+        number = number.when(value < limit, 2 * i).when(value == limit, 2 * i + 1)
+    return number.otherwise(2 * len(cuts))
+
+
+def _quantiles(df: DataFrame, column: str, parts: int, cuts: list[str], range_number: Column,
+               counts: list[tuple[int, int]]) -> list[str | None]:
+    n = sum(rows for _, rows in counts)
+    places = [-(-k * n // parts) - 1 for k in range(1, parts)] if n else []
+    known = {-1: None} | {2 * i + 1: cut for i, cut in enumerate(cuts)}
+    values, to_sort, before, kept = {}, {}, 0, 0
+    for number, rows in counts:
+        inside = [p for p in places if before <= p < before + rows]
+        if number in known:
+            values |= dict.fromkeys(inside, known[number])
+        elif inside:
+            to_sort[number] = {p - before + kept: p for p in inside}
+            kept += rows
+        before += rows
+    if to_sort:
+        near = df.where(range_number.isin(list(to_sort))).select(column)
+        wanted = {index: p for found in to_sort.values() for index, p in found.items()}
+        ordered = global_index(near, [F.col(column)], "__place").where(F.col("__place").isin(list(wanted)))
+        values |= {wanted[r["__place"]]: r[column]
+                   for r in ordered.select("__place", F.col(column).cast("string")).collect()}
+    return [values[p] for p in places]
+
+
 def sample_assign(rows: DataFrame, key: str, donors: DataFrame, donor_order: list[Column],
                   donor_columns: list[str], tag: str = "donor",
                   seed: int = DEFAULT_SEED) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.rules import month_start
-from marketlake.operators.sampling import checkpointed, global_index
+from marketlake.operators.sampling import checkpointed, exact_quantiles
 from marketlake.plans.refresh import CUSTOMER_FIELDS
 from marketlake.sources.folder import SourceFolder
 from marketlake.sources.lake import Lake
@@ -61,20 +61,15 @@ def purchase_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .withColumn("retention", F.col("people").cast("double") / F.col("cohort_size")))
 
 
-def _score(people: DataFrame, column: str, n: int) -> Column:
+def _score(people: DataFrame, column: str, quintiles: list[str | None]) -> Column:
     """1 plus the whole part of ``SCORES * s / n``, where ``s`` of the ``n`` people have a
     smaller value.
 
-    ``s`` reaches k/5 of the people exactly when the value at that place of the sorted
-    values is smaller, so the scores follow from four values.
+    ``s`` reaches k/5 of the people exactly when the value that ends the first k fifths of the
+    sorted values is smaller, so the scores follow from four values.
     """
-    places = [-(-k * n // SCORES) - 1 for k in range(1, SCORES)]
-    ordered = global_index(people.select(column, "customer_unique_id"),
-                           [F.col(column), F.col("customer_unique_id")], "place")
-    rows = ordered.where(F.col("place").isin(places)).select("place", F.col(column).cast("string")).collect()
-    values = dict(map(tuple, rows))
     kind = people.schema[column].dataType
-    return sum(((F.col(column) > F.lit(values[p]).cast(kind)).cast("int") for p in places if n), F.lit(1))
+    return sum(((F.col(column) > F.lit(value).cast(kind)).cast("int") for value in quintiles), F.lit(1))
 
 
 def customer_value_scores(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
@@ -85,10 +80,10 @@ def customer_value_scores(orders: DataFrame, customers: DataFrame, items: DataFr
         .agg(F.max("order_purchase_timestamp").alias("last_purchase"),
              F.count(F.lit(1)).alias("orders"),
              F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(21,5)").alias("spend")))
-    n = people.count()
-    return people.select("*", _score(people, "last_purchase", n).alias("recency_score"),
-                         _score(people, "orders", n).alias("frequency_score"),
-                         _score(people, "spend", n).alias("spend_score"))
+    scores = {"last_purchase": "recency_score", "orders": "frequency_score", "spend": "spend_score"}
+    quintiles = exact_quantiles(people, list(scores), SCORES)
+    return people.select("*", *[_score(people, column, quintiles[column]).alias(score)
+                                for column, score in scores.items()])
 
 
 def customer_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
